@@ -46,7 +46,7 @@ def strip_headers(text: Column | str, marker: str = HEADER_MARKER) -> Column:
     """
     t = _col(text)
     start = F.greatest(F.instr(t, marker), F.lit(1))
-    lf = F.locate("\n", t, start)
+    lf = F.call_function("locate", F.lit("\n"), t, start)
     return F.when(lf == 0, t).otherwise(t.substr(lf + 1, F.greatest(F.length(t) - lf, F.lit(0))))
 
 

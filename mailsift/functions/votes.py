@@ -53,6 +53,6 @@ def normalise(votes: Column | str) -> Column:
 def two_decimals(x: Column | str) -> Column:
     """A number with at most two decimals, rounded half to even, no trailing zeros,
     no point when whole and no zero before the point (0.5 as '.5', -0.25 as '-.25')."""
-    s = F.format_number(_col(x), "#.##")
+    s = F.call_function("format_number", _col(x), F.lit("#.##"))
     s = F.regexp_replace(s, r"^(-?)0\.", "$1.")
     return F.when(s == "-0", F.lit("0")).otherwise(s)

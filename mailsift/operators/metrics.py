@@ -33,33 +33,42 @@ def _indicator_sums(kmax: int) -> dict[str, Column]:
     return vals
 
 
-def _metrics_from_counts(kmax: int, k: Column, classes: str = "all_but_last") -> list[Column]:
-    """Metric columns from count columns n, p_c, a_c, d_c (and the class count ``k``)."""
-    n = F.col("n").cast("double")
-    correct = sum((F.col(f"d{c}") for c in range(kmax)), F.lit(0).cast("long"))
-    accuracy = F.try_divide(correct.cast("double"), n)
-    agreement = sum((F.col(f"p{c}") * F.col(f"a{c}") for c in range(kmax)), F.lit(0).cast("long"))
-    p_e = F.try_divide(agreement.cast("double"), n * n)
-    kappa = F.coalesce(F.try_divide(accuracy - p_e, F.lit(1.0) - p_e), F.lit(0.0))
+def _with_metrics(df: DataFrame, kmax: int, k: Column, keep: Sequence[str], classes: str = "all_but_last") -> DataFrame:
+    """Metric columns from count columns n, p_c, a_c, d_c and the class count ``k``.
+
+    The K counts become three arrays first, so every formula is a higher-order
+    function over them and the plan stays small for many classes.
+    """
     upto = k - 1 if classes == "all_but_last" else k
+    d = df.select(
+        *keep,
+        F.col("n").cast("double").alias("__n"),
+        upto.alias("__upto"),
+        F.array(*[F.col(f"p{c}") for c in range(kmax)]).alias("__p"),
+        F.array(*[F.col(f"a{c}") for c in range(kmax)]).alias("__a"),
+        F.array(*[F.col(f"d{c}") for c in range(kmax)]).alias("__d"),
+    )
+    n = F.col("__n")
+    zero = F.lit(0).cast("long")
+    correct = F.aggregate("__d", zero, lambda acc, x: acc + x)
+    agreement = F.aggregate(F.zip_with("__p", "__a", lambda p, a: p * a), zero, lambda acc, x: acc + x)
 
     def averaged(den: str) -> Column:
-        total = F.lit(0.0)
-        for c in range(kmax):
-            term = F.try_divide(F.col(f"d{c}").cast("double"), F.col(f"{den}{c}").cast("double"))
-            total = total + F.when(F.lit(c) < upto, term).otherwise(F.lit(0.0))
-        return F.try_divide(total, upto.cast("double"))
-
-    precision = averaged("p")
-    recall = averaged("a")
-    f_score = F.try_divide(2 * precision * recall, precision + recall)
-    return [
-        accuracy.alias("accuracy"),
-        kappa.alias("kappa"),
-        precision.alias("precision"),
-        recall.alias("recall"),
-        f_score.alias("f_score"),
-    ]
+        ratios = F.zip_with("__d", den, lambda x, y: F.try_divide(x.cast("double"), y.cast("double")))
+        head = F.slice(ratios, 1, F.greatest(F.col("__upto"), F.lit(0)))
+        total = F.aggregate(head, F.lit(0.0), lambda acc, x: acc + x)
+        return F.try_divide(total, F.col("__upto").cast("double"))
+
+    d = d.select(
+        *keep,
+        F.try_divide(correct.cast("double"), n).alias("accuracy"),
+        F.try_divide(agreement.cast("double"), n * n).alias("__pe"),
+        averaged("__p").alias("precision"),
+        averaged("__a").alias("recall"),
+    )
+    kappa = F.coalesce(F.try_divide(F.col("accuracy") - F.col("__pe"), F.lit(1.0) - F.col("__pe")), F.lit(0.0))
+    f_score = F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    return d.select(*keep, "accuracy", kappa.alias("kappa"), "precision", "recall", f_score.alias("f_score"))
 
 
 def learning_curve(
@@ -78,9 +87,9 @@ def learning_curve(
     """
     width = width or bucket_width(preds, order_col)
     sums = running_sums(preds, keys, [order_col], seq_bucket(order_col, width), _indicator_sums(kmax), inclusive=True)
-    return sums.select(
-        *keys, F.col("n").cast("long").alias("n"), *_metrics_from_counts(kmax, F.col("k"), classes), *extra, order_col
-    )
+    sums = sums.withColumn("__nl", F.col("n").cast("long"))
+    out = _with_metrics(sums, kmax, F.col("k"), [*keys, "__nl", *extra, order_col], classes)
+    return out.withColumnRenamed("__nl", "n")
 
 
 def totals(preds: DataFrame, keys: Sequence[str], kmax: int, classes: str = "all_but_last") -> DataFrame:
@@ -88,7 +97,9 @@ def totals(preds: DataFrame, keys: Sequence[str], kmax: int, classes: str = "all
     agg = preds.groupBy(*keys).agg(
         F.max("k").alias("k"), *[F.sum(c).alias(name) for name, c in _indicator_sums(kmax).items()]
     )
-    return agg.select(*keys, F.col("n").cast("long").alias("n"), *_metrics_from_counts(kmax, F.col("k"), classes))
+    agg = agg.withColumn("__nl", F.col("n").cast("long"))
+    out = _with_metrics(agg, kmax, F.col("k"), [*keys, "__nl"], classes)
+    return out.withColumnRenamed("__nl", "n").select(*keys, "n", *METRIC_COLUMNS)
 
 
 def confusion_matrix(preds: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:

@@ -46,13 +46,6 @@ def day_bucket(ts_col: str) -> Column:
     return F.to_date(F.col(ts_col))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -70,9 +63,7 @@ def running_sums(
     keys = list(keys)
     names = list(values)
     tmp = {n: f"__v_{i}" for i, n in enumerate(names)}
-    d = df.withColumn(_BUCKET, bucket)
-    for n in names:
-        d = d.withColumn(tmp[n], F.coalesce(values[n], F.lit(0)))
+    d = df.select("*", bucket.alias(_BUCKET), *[F.coalesce(values[n], F.lit(0)).alias(tmp[n]) for n in names])
 
     totals = d.groupBy(*keys, _BUCKET).agg(*[F.sum(tmp[n]).alias(tmp[n]) for n in names])
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -88,12 +79,14 @@ def running_sums(
 
     end = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    out = joined
-    for i, n in enumerate(names):
-        out = out.withColumn(n, F.col(f"__off_{i}") + F.coalesce(F.sum(tmp[n]).over(inside), F.lit(0)))
-    drop = [_BUCKET, "__ob", *[f"__k_{i}" for i in range(len(keys))], *[f"__off_{i}" for i in range(len(names))]]
-    drop += list(tmp.values())
-    return out.drop(*drop)
+    kept = [c for c in df.columns if c not in names]
+    return joined.select(
+        *kept,
+        *[
+            (F.coalesce(F.col(f"__off_{i}"), F.lit(0)) + F.coalesce(F.sum(tmp[n]).over(inside), F.lit(0))).alias(n)
+            for i, n in enumerate(names)
+        ],
+    )
 
 
 def running_rank(
