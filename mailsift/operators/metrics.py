@@ -108,7 +108,7 @@ def confusion_matrix(preds: DataFrame, keys: Sequence[str], sizes: DataFrame) ->
     ``sizes`` gives ``keys..., k`` for every group to report.
     """
     counts = preds.groupBy(*keys, "pred_id", "label_id").agg(F.count(F.lit(1)).alias("n"))
-    grid = sizes.select(*keys, F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("pred_id")).withColumn(
+    grid = sizes.select(*keys, "k", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("pred_id")).withColumn(
         "label_id", F.explode(F.sequence(F.lit(0), F.col("k") - 1))
     )
     grid = grid.select(*keys, F.col("pred_id").cast("int"), F.col("label_id").cast("int"))
