@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
-from mailsift.operators import bayes, metrics
+from mailsift.operators import bayes, metrics, minibatch
 from mailsift.functions.text import decode_utf8
 from mailsift.operators.features import (
     fit_vocabulary as fit_vocab,
@@ -193,6 +193,45 @@ def nb_gaussian(spark: SparkSession, root: str) -> DataFrame:
     return bayes.gaussian_score(f.rows.select("seq"), f.tc, warm, f.k, f.vocab.size)
 
 
+# Rows per model update of the mini-batch learners.
+BATCH_SIZE = 50
+
+
+def _packed(f: MailFeatures, unit_length: bool, size: int = BATCH_SIZE) -> tuple[DataFrame, int]:
+    rows = minibatch.with_batches(f.rows.select("seq", "label_id", "is_warmup"), size)
+    packed = minibatch.materialise(minibatch.pack(rows, f.tc, unit_length), 1)
+    return packed, minibatch.batch_count(packed)
+
+
+def perceptron_train(spark: SparkSession, root: str) -> DataFrame:
+    """One sigmoid unit per mailbox trained over unit-length mail vectors in batches of 50."""
+    f = mail_features(spark, root)
+    packed, batches = _packed(f, unit_length=True)
+    history = minibatch.perceptron(packed, batches, f.k, f.vocab.size)
+    return minibatch.weights_table(spark, history[-1])
+
+
+def prequential_perceptron(spark: SparkSession, root: str) -> DataFrame:
+    """Mini-batch perceptron scoring each batch of mail before learning from it."""
+    f = mail_features(spark, root)
+    packed, batches = _packed(f, unit_length=True)
+    history = minibatch.perceptron(packed, batches, f.k, f.vocab.size)
+    return minibatch.score_with_history(packed, history[:-1] or history, minibatch.perceptron_votes)
+
+
+def selective_training(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes that learns from the warm-up and then only from mail it already gets right."""
+    f = mail_features(spark, root)
+    packed, batches = _packed(f, unit_length=False)
+    v = f.vocab.size
+    history = minibatch.selective(packed, batches, f.k, v)
+    scored = minibatch.score_with_history(packed, history[:-1] or history, lambda s, i, x: minibatch.nb_votes(s, i, x, v))
+    flags = packed.select("seq", "label_id", "is_warmup")
+    return scored.join(flags, "seq").select(
+        "seq", "votes", "pred_id", (F.col("is_warmup") | (F.col("pred_id") == F.col("label_id"))).alias("trained")
+    )
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -125,3 +125,51 @@ def gaussian_votes(train_x, train_y, x_all, k: int, v: int, eps: float = 0.01) -
             scores.append(s)
         out.append(softmax(scores, [n[c] > 0 for c in range(k)]))
     return out
+
+
+def unit(x: dict[int, int]) -> dict[int, float]:
+    norm = math.sqrt(sum(c * c for c in x.values()))
+    return {t: c / norm for t, c in x.items()} if norm > 0 else {}
+
+
+def sigmoid(z: float) -> float:
+    return 1.0 / (1.0 + math.exp(-z))
+
+
+def perceptron(rows: list[dict], vecs: list[dict[int, int]], k: int, v: int, size: int = 50):
+    """Per-row votes (weights before the row's batch) and the final weights."""
+    w = [[0.0] * (v + 1) for _ in range(k)]
+    votes = []
+    for start in range(0, len(rows), size):
+        batch = list(zip(rows[start : start + size], vecs[start : start + size]))
+        g = [[0.0] * (v + 1) for _ in range(k)]
+        for r, x in batch:
+            ux = unit(x)
+            h = [sigmoid(sum(w[c][t] * xv for t, xv in ux.items()) + w[c][v]) for c in range(k)]
+            tot = sum(h)
+            votes.append([round(hc / tot, 9) for hc in h])
+            for c in range(k):
+                d = ((1.0 if r["label_id"] == c else 0.0) - h[c]) * h[c] * (1 - h[c])
+                for t, xv in ux.items():
+                    g[c][t] += d * xv
+                g[c][v] += d
+        for c in range(k):
+            for t in range(v + 1):
+                w[c][t] += g[c][t] / len(batch)
+    return votes, w
+
+
+def selective(rows: list[dict], vecs: list[dict[int, int]], k: int, v: int, warmup: int, size: int = 50):
+    nb = Multinomial(k, v)
+    out = []
+    for start in range(0, len(rows), size):
+        batch = list(zip(rows[start : start + size], vecs[start : start + size], range(start, start + size)))
+        scored = [(r, x, i, nb.votes(x)) for r, x, i in batch]
+        for r, x, i, vt in scored:
+            p = argmax(vt)
+            trained = i < warmup or p == r["label_id"]
+            out.append((r["seq"], vt, p, trained))
+        for r, x, i, vt in scored:
+            if i < warmup or argmax(vt) == r["label_id"]:
+                nb.learn(x, r["label_id"])
+    return out

@@ -57,3 +57,19 @@ def test_nb_gaussian(spark, odd, model):
     b = 15 * len(labels)
     votes = M.gaussian_votes(vecs[:b], [r["label_id"] for r in rows[:b]], vecs, len(labels), len(vocab))
     assert_same_rows(mail.nb_gaussian(spark, odd), [(r["seq"], v) for r, v in zip(rows, votes)])
+
+
+def test_perceptron(spark, odd, model):
+    rows, labels, vocab, vecs = model
+    votes, w = M.perceptron(rows, vecs, len(labels), len(vocab))
+    exp = [(r["seq"], v, M.argmax(v)) for r, v in zip(rows, votes)]
+    assert_same_rows(mail.prequential_perceptron(spark, odd), exp)
+    k, v = len(labels), len(vocab)
+    weights = [(c, None, w[c][v]) for c in range(k)] + [(c, t, w[c][t]) for c in range(k) for t in range(v) if w[c][t] != 0]
+    assert_same_rows(mail.perceptron_train(spark, odd), weights)
+
+
+def test_selective_training(spark, odd, model):
+    rows, labels, vocab, vecs = model
+    exp = M.selective(rows, vecs, len(labels), len(vocab), 15 * len(labels))
+    assert_same_rows(mail.selective_training(spark, odd), exp)
