@@ -100,3 +100,18 @@ def vectorize(df: DataFrame, id_cols: Sequence[str], tokens_col: str, vocab: Voc
     maps = tc.groupBy(*id_cols).agg(F.map_from_entries(F.collect_list(F.struct("term_id", "x"))).alias("features"))
     out = df.join(maps, list(id_cols), "left")
     return out.withColumn("features", F.coalesce("features", F.create_map().cast("map<int,bigint>")))
+
+
+def fit_vocabularies(df: DataFrame, keys: list[str], tokens_col: str, words_to_keep: int) -> DataFrame:
+    """One vocabulary per group: ``keys..., term, term_id, n`` with the same rule as
+    :func:`fit_vocabulary` applied inside each group.
+
+    The windows run over each group's warm-up term counts, which are small.
+    """
+    counts = df.select(*keys, F.explode(tokens_col).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
+    by_count = Window.partitionBy(*keys).orderBy(F.desc("n"), "term")
+    ranked = counts.withColumn("__r", F.row_number().over(by_count))
+    thr = ranked.where(F.col("__r") <= words_to_keep).groupBy(*keys).agg(F.min("n").alias("__t"))
+    kept = counts.join(thr, list(keys)).where(F.col("n") >= F.col("__t"))
+    by_term = Window.partitionBy(*keys).orderBy("term")
+    return kept.select(*keys, "term", (F.row_number().over(by_term) - 1).cast("int").alias("term_id"), "n")

@@ -21,13 +21,14 @@ from mailsift.functions import text as T
 from mailsift.operators import bayes, metrics, minibatch
 from mailsift.functions.text import decode_utf8
 from mailsift.operators.features import (
+    fit_vocabularies,
     fit_vocabulary as fit_vocab,
     frozen_vocabulary,
     remove_stopwords as drop_stops,
     stop_words,
     term_counts,
 )
-from mailsift.operators.ordering import first_rows_cutoff, merge_sources as interleave
+from mailsift.operators.ordering import bucket_width, first_rows_cutoff, merge_sources as interleave, running_rank, seq_bucket
 from mailsift.operators.wordcount import running_word_count as running_count, word_count
 from mailsift.plans.classify import CURVE_COLUMNS, Features
 from mailsift.sources.mail import current_files, distinct_landings, labelled_current_mail, landings, readable_bodies
@@ -232,6 +233,33 @@ def selective_training(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reset_on_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Test-then-train naive Bayes restarting each calendar quarter of landing.
+
+    Every epoch has its own warm-up (its 15*K first rows), its own vocabulary and
+    a model that starts empty; ``epoch`` is a key of every running sum, so the
+    epochs are computed side by side rather than one after another.
+    """
+    m, labels = merged_mail(spark, root)
+    k = len(labels)
+    rows = m.select(
+        "seq", "label_id", F.quarter("landed_at").alias("epoch"), T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens")
+    )
+    rows = drop_stops(rows, "tokens", stop_words(spark, root), ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    width = bucket_width(rows, "seq")
+    ranked = running_rank(rows, ["epoch"], ["seq"], seq_bucket("seq", width), "__rank")
+    rows = ranked.withColumn("is_warmup", F.col("__rank") < WARMUP_PER_LABEL * k).drop("__rank")
+    vocab = fit_vocabularies(rows.where("is_warmup"), ["epoch"], "tokens", WORDS_TO_KEEP).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = vocab.groupBy("epoch").agg(F.count(F.lit(1)).alias("vsize"))
+    ex = rows.select("seq", "label_id", "epoch", F.explode("tokens").alias("term"))
+    tc = ex.join(vocab.select("epoch", "term", "term_id"), ["epoch", "term"]).groupBy("seq", "label_id", "epoch", "term_id").agg(
+        F.count(F.lit(1)).alias("x")
+    )
+    inst = rows.select("seq", "label_id", "epoch").join(sizes, "epoch", "left").fillna(0, ["vsize"])
+    scored = bayes.prequential(inst, tc, k, "vsize", width, keys=("epoch",))
+    return scored.select("seq", F.col("epoch").cast("int"), "votes", "pred_id")
+
+
 # ---------------------------------------------------------------- ingest
 
 

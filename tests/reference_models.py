@@ -173,3 +173,19 @@ def selective(rows: list[dict], vecs: list[dict[int, int]], k: int, v: int, warm
             if i < warmup or argmax(vt) == r["label_id"]:
                 nb.learn(x, r["label_id"])
     return out
+
+
+def reset_on_epoch(root: str, rows: list[dict], k: int) -> list[tuple]:
+    landed = {p: r["landed_at"] for p, r in P.current_files(root).items()}
+    out = []
+    by_epoch: dict[int, list[dict]] = defaultdict(list)
+    for r in rows:
+        by_epoch[(landed[r["path"]].month - 1) // 3 + 1].append(r)
+    for epoch, er in by_epoch.items():
+        vocab = fit_vocab(er, 15 * k, 200)
+        nb = Multinomial(k, len(vocab))
+        for r, x in zip(er, vectors(er, vocab)):
+            v = nb.votes(x)
+            out.append((r["seq"], epoch, v, argmax(v)))
+            nb.learn(x, r["label_id"])
+    return out

@@ -73,3 +73,8 @@ def test_selective_training(spark, odd, model):
     rows, labels, vocab, vecs = model
     exp = M.selective(rows, vecs, len(labels), len(vocab), 15 * len(labels))
     assert_same_rows(mail.selective_training(spark, odd), exp)
+
+
+def test_reset_on_epoch(spark, odd, model):
+    rows, labels, _, _ = model
+    assert_same_rows(mail.reset_on_epoch(spark, odd), M.reset_on_epoch(odd, rows, len(labels)))
