@@ -79,19 +79,39 @@ def learning_curve(
     extra: Sequence[str] = ("label",),
     classes: str = "all_but_last",
     width: int | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Cumulative metrics after every row, per ``keys``, in ``order_col`` order.
 
     ``preds`` has one row per prediction with ``pred_id``, ``label_id`` and ``k``.
     Output: ``keys..., n`` (1-based position), the five metrics and ``extra`` columns.
+    ``start`` optionally holds counts from earlier rows (``keys..., n, p0.., a0.., d0..``,
+    as :func:`counts` returns), which offset every running count.
     """
     width = width or bucket_width(preds, order_col)
     sums = running_sums(preds, keys, [order_col], seq_bucket(order_col, width), _indicator_sums(kmax), inclusive=True)
+    if start is not None:
+        names = list(_indicator_sums(kmax))
+        base = start.select(*keys, *[F.col(n).alias(f"__s_{n}") for n in names])
+        sums = (sums.crossJoin(F.broadcast(base)) if not keys else sums.join(F.broadcast(base), list(keys), "left")).select(
+            *[c for c in sums.columns if c not in names],
+            *[(F.col(n) + F.coalesce(F.col(f"__s_{n}"), F.lit(0))).alias(n) for n in names],
+        )
     sums = sums.withColumn("__nl", F.col("n").cast("long"))
     out = _with_metrics(sums, kmax, F.col("k"), [*keys, "__nl", *extra, order_col], classes)
     return out.withColumnRenamed("__nl", "n")
 
 
+def counts(preds: DataFrame, keys: Sequence[str], kmax: int, start: DataFrame | None = None) -> DataFrame:
+    """Confusion counts per ``keys`` (``n, p_c, a_c, d_c``), added to ``start`` when given."""
+    names = list(_indicator_sums(kmax))
+    agg = preds.groupBy(*keys).agg(*[F.sum(c).alias(name) for name, c in _indicator_sums(kmax).items()])
+    if start is None:
+        return agg
+    both = agg.unionByName(start.select(*keys, *names))
+    return both.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+
+
 def totals(preds: DataFrame, keys: Sequence[str], kmax: int, classes: str = "all_but_last") -> DataFrame:
     """Metrics over all rows per ``keys``: ``keys..., n, accuracy, kappa, precision, recall, f_score``."""
     agg = preds.groupBy(*keys).agg(
@@ -102,16 +122,27 @@ def totals(preds: DataFrame, keys: Sequence[str], kmax: int, classes: str = "all
     return out.withColumnRenamed("__nl", "n").select(*keys, "n", *METRIC_COLUMNS)
 
 
+def scores_from_counts(counts: DataFrame, keys: Sequence[str], kmax: int, classes: str = "all_but_last") -> DataFrame:
+    """Metrics from stored counts (``keys..., k, n, p_c, a_c, d_c``)."""
+    c = counts.withColumn("__nl", F.col("n").cast("long"))
+    return _with_metrics(c, kmax, F.col("k"), [*keys, "__nl"], classes).withColumnRenamed("__nl", "n")
+
+
+def class_grid(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every ``(pred_id, label_id)`` pair in ``0..k-1`` per group of ``sizes`` (``keys..., k``)."""
+    grid = sizes.select(*keys, "k", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("pred_id")).withColumn(
+        "label_id", F.explode(F.sequence(F.lit(0), F.col("k") - 1))
+    )
+    return grid.select(*keys, F.col("pred_id").cast("int"), F.col("label_id").cast("int"))
+
+
 def confusion_matrix(preds: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
     """All K x K cells per ``keys``, zeros included: ``keys..., pred_id, label_id, n``.
 
     ``sizes`` gives ``keys..., k`` for every group to report.
     """
     counts = preds.groupBy(*keys, "pred_id", "label_id").agg(F.count(F.lit(1)).alias("n"))
-    grid = sizes.select(*keys, "k", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("pred_id")).withColumn(
-        "label_id", F.explode(F.sequence(F.lit(0), F.col("k") - 1))
-    )
-    grid = grid.select(*keys, F.col("pred_id").cast("int"), F.col("label_id").cast("int"))
+    grid = class_grid(sizes, keys)
     return grid.join(counts, [*keys, "pred_id", "label_id"], "left").select(
         *keys, "pred_id", "label_id", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )

@@ -189,3 +189,20 @@ def reset_on_epoch(root: str, rows: list[dict], k: int) -> list[tuple]:
             out.append((r["seq"], epoch, v, argmax(v)))
             nb.learn(x, r["label_id"])
     return out
+
+
+def landing_rows(root: str) -> tuple[list[dict], list[str]]:
+    """Every distinct readable landing of a listed mailbox, numbered by (landed_at, file_id)."""
+    listed = [r["mailbox"] for r in sorted(P.table(root, "mailboxes"), key=lambda r: r["position"])]
+    stops = P.english_stop_words(root)
+    found = [r for r in P.distinct_landings(root).values() if r["content"] is not None and r["path"].split("/")[0] in listed]
+    labels = [m for m in listed if any(r["path"].split("/")[0] == m for r in found)]
+    rows = []
+    for seq, r in enumerate(sorted(found, key=lambda r: (r["landed_at"], r["file_id"]))):
+        lab = r["path"].split("/")[0]
+        body = P.strip_headers(P.decode(r["content"]))
+        rows.append(
+            {"seq": seq, "file_id": r["file_id"], "path": r["path"], "label": lab, "label_id": labels.index(lab), "body": body,
+             "tokens": [t for t in P.tokenize(body) if t not in stops]}
+        )
+    return rows, labels
