@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.plans.classify import classify_corpus
+from mailsift.session import scratch_path
 from mailsift.sources.tables import read_table
+from mailsift.sources.tree import read_tree, write_tree
 
 # Document languages in class order; the first is the target class.
 LANGUAGES = ["en", "de", "es", "fr"]
@@ -38,3 +40,26 @@ def quality_prequential_bayes(spark: SparkSession, root: str) -> DataFrame:
         F.col("doc_id").alias("seq"), F.col("quality").cast("string").alias("label"), F.coalesce("text", F.lit("")).alias("body")
     )
     return classify_corpus(rows, ["1", "0"], warmup_size=30, words_to_keep=200)
+
+
+def documents_mail_tree_roundtrip(spark: SparkSession, root: str, tree: str | None = None) -> DataFrame:
+    """Write documents as a labelled mail tree, read it back and recover each text.
+
+    Each document becomes ``<lang>/<source>/<doc_id as 12 digits>.`` holding a
+    ``Message-ID`` and an ``X-FileName`` header, a blank line and the text. The tree
+    is written from the executors into a fresh folder and read back from the
+    language folders only; the body is then a line feed followed by the text.
+    Documents without a language or source have no folder and are not written.
+    """
+    tree = tree or scratch_path(spark, "mail-tree")
+    docs = read_table(spark, root, "documents").where(F.col("lang").isNotNull() & F.col("source").isNotNull())
+    path = F.concat_ws("/", "lang", "source", F.concat(F.lpad(F.col("doc_id").cast("string"), 12, "0"), F.lit(".")))
+    content = F.concat(
+        F.lit("Message-ID: "), F.col("doc_id").cast("string"), F.lit("\nX-FileName: "), F.col("source"), F.lit("\n\n"),
+        F.coalesce("text", F.lit("")),
+    )
+    write_tree(docs.select(path.alias("path"), F.encode(content, "UTF-8").alias("content")), tree)
+    langs = [r["lang"] for r in docs.select("lang").distinct().collect()]
+    back = read_tree(spark, tree, langs)
+    doc_id = F.regexp_extract("path", r"([0-9]+)\.$", 1).cast("long")
+    return back.select(doc_id.alias("doc_id"), "path", "label", "body")
