@@ -36,3 +36,41 @@ def test_write_metrics_csv_round_trip(spark, odd, tmp_path):
     assert_same_rows(got, exp)
     header = next((tmp_path / "csv").rglob("*.csv")).read_text().splitlines()[0]
     assert header == "n,Accuracy,kappa,Precision,Recall,F score"
+
+
+def test_ingest_mail_files(spark, odd, tmp_path):
+    from mailsift.plans import ingest
+
+    out = str(tmp_path / "ingest")
+    got = ingest.ingest_mail_files(spark, odd, out)
+    listed = {r["mailbox"] for r in P.table(odd, "mailboxes")}
+    exp, quarantine = [], []
+    for f, r in P.distinct_landings(odd).items():
+        if r["content"] is None:
+            quarantine.append((f, r["path"], "unreadable"))
+        elif r["length"] == 0:
+            quarantine.append((f, r["path"], "empty"))
+        else:
+            text = P.decode(r["content"])
+            mb = r["path"].split("/")[0]
+            valid = text.encode("utf-8") == r["content"]
+            exp.append((f, r["path"], mb, mb in listed, r["modified_at"], r["landed_at"], valid, P.MARKER in text, P.strip_headers(text)))
+    assert_same_rows(got, exp)
+    assert_same_rows(spark.read.parquet(f"{out}/quarantine"), quarantine)
+
+
+def test_upsert_mail_corpus_independent_of_grouping(spark, odd, tmp_path):
+    from mailsift.plans import ingest
+
+    versions = {}
+    for r in P.distinct_landings(odd).values():
+        versions.setdefault(r["path"], set()).add(r["file_id"])
+    exp = []
+    for p, r in P.current_files(odd).items():
+        body = None if r["content"] is None else P.strip_headers(P.decode(r["content"]))
+        exp.append((p, r["file_id"], r["landed_at"], r["modified_at"], r["length"], body, len(versions[p])))
+    work = str(tmp_path / "u")
+    assert_same_rows(ingest.upsert_mail_corpus(spark, odd, work, days_per_commit=90), exp)
+    # Re-running resumes after the last commit and changes nothing.
+    assert_same_rows(ingest.upsert_mail_corpus(spark, odd, work, days_per_commit=7), exp)
+    assert_same_rows(ingest.upsert_mail_corpus(spark, odd, str(tmp_path / "u2"), days_per_commit=200), exp)
