@@ -99,9 +99,9 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     return cur.join(exps, "label").select("experiment_id", "path", "label", F.col("label_id").cast("int"))
 
 
-def merged_mail(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Labelled mail of the listed mailboxes in merged order, and the labels (with files)."""
-    cur, labels = labelled_current_mail(spark, root)
+def merged_mail(spark: SparkSession, root: str, labels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Labelled mail of the listed (or given) mailboxes in merged order, and the labels that have files."""
+    cur, labels = labelled_current_mail(spark, root, labels)
     return interleave(cur.drop("label"), labels), labels
 
 
@@ -124,12 +124,18 @@ class MailFeatures(Features):
     labels: list[str]
 
 
-def mail_features(spark: SparkSession, root: str, words_to_keep: int = WORDS_TO_KEEP) -> MailFeatures:
+def mail_features(
+    spark: SparkSession,
+    root: str,
+    words_to_keep: int = WORDS_TO_KEEP,
+    labels: list[str] | None = None,
+    warmup_per_label: int = WARMUP_PER_LABEL,
+) -> MailFeatures:
     """Labelled mail, tokenised without stop words, vocabulary fitted on the warm-up, term counts."""
-    m, labels = merged_mail(spark, root)
+    m, labels = merged_mail(spark, root, labels)
     rows = m.select("seq", "label", "label_id", "path", "landed_at", "file_id", T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens"))
     rows = drop_stops(rows, "tokens", stop_words(spark, root), ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
-    cutoff = first_rows_cutoff(rows, WARMUP_PER_LABEL * len(labels))
+    cutoff = first_rows_cutoff(rows, warmup_per_label * len(labels))
     rows = rows.withColumn("is_warmup", F.lit(False) if cutoff is None else F.col("seq") <= F.lit(cutoff))
     vocab = frozen_vocabulary(fit_vocab(rows.where("is_warmup"), "tokens", words_to_keep))
     tc = term_counts(rows, ["seq", "label_id"], "tokens", vocab).persist(StorageLevel.MEMORY_AND_DISK)

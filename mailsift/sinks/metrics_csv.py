@@ -3,7 +3,9 @@
 The header is ``n,Accuracy,kappa,Precision,Recall,F score`` and undefined metrics
 are written as ``NaN``. Run names hold brackets, which are glob syntax to file
 readers, so runs are partition folders (Spark escapes the names in paths and
-restores them on reading). Writing overwrites only the folders being written.
+restores them on reading). A name too long for a folder is stored under a short
+hashed key, and an index beside the folders maps keys back to names. Writing
+overwrites only the folders being written.
 """
 
 from __future__ import annotations
@@ -20,13 +22,23 @@ CSV_SCHEMA = T.StructType(
     + [T.StructField(h, T.DoubleType()) for h in CSV_HEADER[1:]]
     + [T.StructField("run_name", T.StringType()), T.StructField("learner", T.StringType())]
 )
+# Longest run name used directly as a folder name (escaped brackets take three bytes each).
+MAX_FOLDER_NAME = 120
+INDEX = "_run_index"
+
+
+def _folder_key(name) -> F.Column:
+    return F.when(F.length(name) <= MAX_FOLDER_NAME, name).otherwise(F.concat(F.lit("run-"), F.substring(F.sha1(name), 1, 20)))
 
 
 def write_metrics_csv(curve: DataFrame, out: str) -> None:
     """Write ``run_name, learner, n, metrics...`` as CSV partitions under ``out``."""
     cols = [F.col("n")] + [F.col(m).alias(h) for m, h in zip(_METRICS, CSV_HEADER[1:])]
+    keyed = curve.withColumn("__key", _folder_key(F.col("run_name")))
+    index = keyed.select(F.col("__key").alias("key"), "run_name").distinct()
+    index.write.mode("append").parquet(f"{out}/{INDEX}")
     (
-        curve.select(*cols, "run_name", "learner")
+        keyed.select(*cols, F.col("__key").alias("run_name"), "learner")
         .repartition("run_name", "learner")
         .sortWithinPartitions("run_name", "learner", "n")
         .write.mode("overwrite")
@@ -41,6 +53,10 @@ def write_metrics_csv(curve: DataFrame, out: str) -> None:
 def read_metrics_csv(spark: SparkSession, out: str) -> DataFrame:
     """Read curves written by :func:`write_metrics_csv`; ``NaN`` comes back as NULL."""
     df = spark.read.schema(CSV_SCHEMA).option("header", True).option("nullValue", "NaN").option("nanValue", "NaN").csv(out)
+    index = spark.read.parquet(f"{out}/{INDEX}").select(F.col("key").alias("__key"), F.col("run_name").alias("__name")).distinct()
+    df = df.join(F.broadcast(index), df["run_name"] == index["__key"], "left").withColumn(
+        "run_name", F.coalesce("__name", "run_name")
+    )
     return df.select(
         "run_name",
         "learner",
