@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.text import tokenize
 from mailsift.operators import bayes, metrics
 from mailsift.operators.features import Vocabulary, fit_vocabulary, frozen_vocabulary, remove_stopwords, term_counts
-from mailsift.operators.ordering import first_rows_cutoff
+from mailsift.operators.ordering import bucket_width, first_rows_cutoff
 
 CURVE_COLUMNS = ["n", "accuracy", "kappa", "precision", "recall", "f_score", "label"]
 
@@ -62,7 +62,12 @@ def featurize(
 
 
 def prequential_curve(feats: Features, width: int | None = None) -> DataFrame:
-    """Exact test-then-train naive Bayes and its learning curve: ``n, metrics..., label``."""
+    """Exact test-then-train naive Bayes and its learning curve: ``n, metrics..., label``.
+
+    The bucket width is fixed once from the rows, so the curve does not re-run the
+    scoring just to size its buckets.
+    """
+    width = width or bucket_width(feats.rows, "seq")
     scored = bayes.prequential(feats.rows.select("seq", "label_id", "label"), feats.tc, feats.k, feats.vocab.size, width)
     preds = scored.withColumn("k", F.lit(feats.k))
     curve = metrics.learning_curve(preds, [], feats.k, width=width)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
-from mailsift.operators import bayes, metrics, minibatch
+from mailsift.operators import bayes, minibatch
 from mailsift.functions.text import decode_utf8
 from mailsift.operators.features import (
     fit_vocabularies,
@@ -30,7 +30,7 @@ from mailsift.operators.features import (
 )
 from mailsift.operators.ordering import bucket_width, first_rows_cutoff, merge_sources as interleave, running_rank, seq_bucket
 from mailsift.operators.wordcount import running_word_count as running_count, word_count
-from mailsift.plans.classify import CURVE_COLUMNS, Features
+from mailsift.plans.classify import Features, prequential_curve
 from mailsift.sources.mail import current_files, distinct_landings, labelled_current_mail, landings, readable_bodies
 from mailsift.sources.tables import read_table
 
@@ -174,9 +174,7 @@ def mailbox_term_counts(spark: SparkSession, root: str) -> DataFrame:
 def classify_mailboxes_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Test-then-train multinomial naive Bayes over all listed mailboxes: the learning curve."""
     f = mail_features(spark, root)
-    scored = bayes.prequential(f.rows.select("seq", "label_id", "label"), f.tc, f.k, f.vocab.size)
-    curve = metrics.learning_curve(scored.withColumn("k", F.lit(f.k)), [], f.k)
-    return curve.select(*CURVE_COLUMNS)
+    return prequential_curve(f)
 
 
 def nb_multinomial_train(spark: SparkSession, root: str) -> DataFrame:

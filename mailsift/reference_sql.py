@@ -21,6 +21,7 @@ _SOURCES = {
     "precision_recall_f": ("plans", "run_totals.sql", "experiment_id, precision, recall, f_score"),
     "experiment_scoreboard": ("plans", "run_totals.sql", None),
     "learning_curve": ("plans", "learning_curve.sql", None),
+    "format_metrics": ("plans", "format_metrics.sql", None),
     "member_weights": ("plans", "member_weights.sql", None),
     "describe_ensemble": ("plans", "describe_ensemble.sql", None),
     "ensemble_vote": ("plans", "ensemble_vote.sql", None),
