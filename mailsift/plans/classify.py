@@ -15,9 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.functions.text import remove_stopwords as remove_stopwords_col
 from mailsift.functions.text import tokenize
 from mailsift.operators import bayes, metrics
-from mailsift.operators.features import Vocabulary, fit_vocabulary, frozen_vocabulary, remove_stopwords, term_counts
+from mailsift.operators.features import Vocabulary, fit_vocabulary, frozen_vocabulary, term_counts
 from mailsift.operators.ordering import bucket_width, first_rows_cutoff
 
 CURVE_COLUMNS = ["n", "accuracy", "kappa", "precision", "recall", "f_score", "label"]
@@ -47,18 +48,30 @@ def featurize(
     stops: DataFrame | None = None,
     body_col: str = "body",
 ) -> Features:
-    """Encode labels, tokenise, fit the vocabulary on the warm-up and count known terms."""
+    """Encode labels, fit the vocabulary on the warm-up and count known terms.
+
+    The warm-up cut-off needs only ``seq``; the vocabulary tokenises only the
+    warm-up rows (the filter reaches the scan); one further pass tokenises every
+    row and keeps just the counts of vocabulary terms, which are small.
+    """
     typed = encode_labels(rows, labels)
-    toks = typed.withColumn("tokens", tokenize(body_col)).drop(body_col)
-    if stops is not None:
-        toks = remove_stopwords(toks, "tokens", stops, ["seq"])
-    toks = toks.persist(StorageLevel.MEMORY_AND_DISK)
-    cutoff = first_rows_cutoff(toks, warmup_size)
+    cutoff = first_rows_cutoff(typed.select("seq"), warmup_size)
     flag = F.lit(False) if cutoff is None else F.col("seq") <= F.lit(cutoff)
-    toks = toks.withColumn("is_warmup", flag)
-    vocab = frozen_vocabulary(fit_vocabulary(toks.where("is_warmup"), "tokens", words_to_keep))
-    tc = term_counts(toks, ["seq", "label_id"], "tokens", vocab).persist(StorageLevel.MEMORY_AND_DISK)
-    return Features(toks.drop("tokens"), tc, vocab, len(labels))
+    stop_list = None
+    if stops is not None:
+        stop_list = [r["word"] for r in stops.collect()]
+
+    def tokens(df: DataFrame) -> DataFrame:
+        t = df.withColumn("tokens", tokenize(body_col)).drop(body_col)
+        if stop_list:
+            t = t.withColumn("tokens", remove_stopwords_col("tokens", stop_list))
+        return t
+
+    warm = tokens(typed.where(flag))
+    vocab = frozen_vocabulary(fit_vocabulary(warm, "tokens", words_to_keep))
+    tc = term_counts(tokens(typed), ["seq", "label_id"], "tokens", vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    inst = typed.drop(body_col).withColumn("is_warmup", flag)
+    return Features(inst, tc, vocab, len(labels))
 
 
 def prequential_curve(feats: Features, width: int | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,16 +214,18 @@ def perceptron_train(spark: SparkSession, root: str) -> DataFrame:
     """One sigmoid unit per mailbox trained over unit-length mail vectors in batches of 50."""
     f = mail_features(spark, root)
     packed, batches = _packed(f, unit_length=True)
-    history = minibatch.perceptron(packed, batches, f.k, f.vocab.size)
-    return minibatch.weights_table(spark, history[-1])
+    start = np.zeros((f.k, f.vocab.size + 1))
+    _, states = minibatch.run_chunked(packed, batches, start, minibatch.perceptron_step(), minibatch.perceptron_votes, BATCH_SIZE)
+    return minibatch.weights_table(spark, states[-1])
 
 
 def prequential_perceptron(spark: SparkSession, root: str) -> DataFrame:
     """Mini-batch perceptron scoring each batch of mail before learning from it."""
     f = mail_features(spark, root)
     packed, batches = _packed(f, unit_length=True)
-    history = minibatch.perceptron(packed, batches, f.k, f.vocab.size)
-    return minibatch.score_with_history(packed, history[:-1] or history, minibatch.perceptron_votes)
+    start = np.zeros((f.k, f.vocab.size + 1))
+    scored, _ = minibatch.run_chunked(packed, batches, start, minibatch.perceptron_step(), minibatch.perceptron_votes, BATCH_SIZE)
+    return scored
 
 
 def selective_training(spark: SparkSession, root: str) -> DataFrame:
@@ -229,8 +233,9 @@ def selective_training(spark: SparkSession, root: str) -> DataFrame:
     f = mail_features(spark, root)
     packed, batches = _packed(f, unit_length=False)
     v = f.vocab.size
-    history = minibatch.selective(packed, batches, f.k, v)
-    scored = minibatch.score_with_history(packed, history[:-1] or history, lambda s, i, x: minibatch.nb_votes(s, i, x, v))
+    scored, _ = minibatch.run_chunked(
+        packed, batches, np.zeros((f.k, v + 1)), minibatch.selective_step(v), lambda s, i, x: minibatch.nb_votes(s, i, x, v), BATCH_SIZE
+    )
     flags = packed.select("seq", "label_id", "is_warmup")
     return scored.join(flags, "seq").select(
         "seq", "votes", "pred_id", (F.col("is_warmup") | (F.col("pred_id") == F.col("label_id"))).alias("trained")
