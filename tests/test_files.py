@@ -74,3 +74,49 @@ def test_upsert_mail_corpus_independent_of_grouping(spark, odd, tmp_path):
     # Re-running resumes after the last commit and changes nothing.
     assert_same_rows(ingest.upsert_mail_corpus(spark, odd, work, days_per_commit=7), exp)
     assert_same_rows(ingest.upsert_mail_corpus(spark, odd, str(tmp_path / "u2"), days_per_commit=200), exp)
+
+
+def made_up_tree(root):
+    # Made-up mail tree: nested, underscore and dot names, a space and Latin-1 bytes, an empty file.
+    files = {
+        "ann/1.": b"A: b\nX-FileName: x\n\nhi",
+        "ann/sent/2.": b"X-FileName: y\n\nnested",
+        "ann/_sent_mail/3.": b"X-FileName: z\n\nunderscore folder",
+        "ann/_4": b"hidden\nfile",
+        "ann/.5": b"dot\nfile",
+        "bo b/6.": b"X-FileName: w\n\ncaf\xe9",
+        "bo b/empty": b"",
+    }
+    for rel, data in files.items():
+        p = root / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(data)
+    return files
+
+
+def test_list_tree_sees_hidden_and_empty_files(spark, tmp_path):
+    from mailsift.sources.tree import list_tree, read_tree, read_tree_all
+
+    files = made_up_tree(tmp_path / "tree")
+    assert_same_rows(list_tree(spark, str(tmp_path / "tree")), [(p, len(b)) for p, b in files.items()])
+    all_bodies = [(p, p.split("/")[0], P.strip_headers(P.decode(b))) for p, b in files.items()]
+    assert_same_rows(read_tree_all(spark, str(tmp_path / "tree"), ["ann", "bo b"]), all_bodies)
+    plain = [r for r in all_bodies if r[0] in ("ann/1.", "ann/sent/2.", "bo b/6.")]
+    assert_same_rows(read_tree(spark, str(tmp_path / "tree"), ["ann", "bo b"]), plain)
+
+
+def test_stream_tree_reads_labelled_files(spark, tmp_path):
+    from mailsift.sources.tree import stream_tree
+
+    files = made_up_tree(tmp_path / "tree")
+    seen = []
+    q = (
+        stream_tree(spark, str(tmp_path / "tree"), ["bo b", "ann"], files_per_trigger=1)
+        .writeStream.foreachBatch(lambda d, i: seen.extend(tuple(r)[:3] for r in d.collect()))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    exp = [(p, p.split("/")[0], P.strip_headers(P.decode(files[p]))) for p in ("ann/1.", "ann/sent/2.", "bo b/6.")]
+    assert sorted(seen) == sorted(exp)
