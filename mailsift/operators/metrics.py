@@ -88,7 +88,7 @@ def learning_curve(
     ``start`` optionally holds counts from earlier rows (``keys..., n, p0.., a0.., d0..``,
     as :func:`counts` returns), which offset every running count.
     """
-    width = width or bucket_width(preds, order_col)
+    width = bucket_width(preds, order_col) if width is None else width
     sums = running_sums(preds, keys, [order_col], seq_bucket(order_col, width), _indicator_sums(kmax), inclusive=True)
     if start is not None:
         names = list(_indicator_sums(kmax))

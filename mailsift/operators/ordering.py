@@ -29,16 +29,24 @@ DEFAULT_BUCKET_ROWS = 1 << 17
 _BUCKET = "__bucket"
 
 
+# Width meaning "all rows fit in one bucket": running sums then need no bucket offsets.
+SINGLE_BUCKET = 0
+
+
 def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> int:
-    """Width of ``order_col div width`` buckets that hold about ``rows_per_bucket`` rows."""
+    """Width of ``order_col div width`` buckets that hold about ``rows_per_bucket`` rows,
+    or ``SINGLE_BUCKET`` when all rows fit in one."""
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 1
+    if row is None or row["n"] == 0 or row["lo"] is None or row["n"] <= rows_per_bucket:
+        return SINGLE_BUCKET
     buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
     return max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
 
 
-def seq_bucket(order_col: str, width: int) -> Column:
+def seq_bucket(order_col: str, width: int) -> Column | None:
+    """Order-preserving bucket of ``order_col``; None for ``SINGLE_BUCKET``."""
+    if width == SINGLE_BUCKET:
+        return None
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
@@ -50,7 +58,7 @@ def running_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | None,
     values: Mapping[str, Column],
     inclusive: bool = True,
 ) -> DataFrame:
@@ -58,10 +66,18 @@ def running_sums(
 
     ``bucket`` must not decrease along ``order`` within a key. With ``inclusive`` the
     row itself is counted, otherwise only the rows before it. NULL keys form a key
-    of their own.
+    of their own. A ``bucket`` of None means the input is known to be small (one
+    bucket): the window then runs per key directly.
     """
     keys = list(keys)
     names = list(values)
+    end = 0 if inclusive else -1
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        kept = [c for c in df.columns if c not in names]
+        return df.select(
+            *kept, *[F.coalesce(F.sum(F.coalesce(values[n], F.lit(0))).over(w), F.lit(0)).alias(n) for n in names]
+        )
     tmp = {n: f"__v_{i}" for i, n in enumerate(names)}
     d = df.select("*", bucket.alias(_BUCKET), *[F.coalesce(values[n], F.lit(0)).alias(tmp[n]) for n in names])
 
@@ -77,7 +93,6 @@ def running_sums(
         cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{i}"))
     joined = d.join(offsets, cond, "left")
 
-    end = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     kept = [c for c in df.columns if c not in names]
     return joined.select(
