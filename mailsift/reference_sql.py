@@ -22,6 +22,9 @@ _SOURCES = {
     "experiment_scoreboard": ("plans", "run_totals.sql", None),
     "learning_curve": ("plans", "learning_curve.sql", None),
     "format_metrics": ("plans", "format_metrics.sql", None),
+    "stream_metrics": ("plans", "learning_curve.sql", None),
+    "stateful_map": ("plans", "stateful_map.sql", None),
+    "custom_source": ("sources", "custom_source.sql", None),
     "member_weights": ("plans", "member_weights.sql", None),
     "describe_ensemble": ("plans", "describe_ensemble.sql", None),
     "ensemble_vote": ("plans", "ensemble_vote.sql", None),
