@@ -312,3 +312,21 @@ def ingest_validation_report(spark: SparkSession, root: str) -> DataFrame:
         ],
     )
 
+
+
+def mailbox_monthly_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Landing volume per top folder and UTC landing month: rows delivered, distinct files,
+    bytes of the distinct files and unreadable files, to watch the archive grow."""
+    f = landings(spark, root).select("file_id", "path", "landed_at", "length", F.col("content").isNull().alias("unreadable"))
+    f = f.withColumn("mailbox", T.first_segment("path")).withColumn("month", F.date_trunc("month", "landed_at"))
+    per_file = distinct_landings(f.select("file_id", "mailbox", "month", "length", "unreadable"))
+    delivered = f.groupBy("mailbox", "month").agg(F.count(F.lit(1)).alias("landings"))
+    files = per_file.groupBy("mailbox", "month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.sum(F.col("unreadable").cast("long")).alias("unreadable"),
+    )
+    return delivered.join(files, ["mailbox", "month"]).select(
+        "mailbox", F.to_date("month").alias("month"), F.col("landings").cast("long"), F.col("files").cast("long"),
+        F.col("bytes").cast("long"), F.col("unreadable").cast("long"),
+    )

@@ -24,6 +24,7 @@ _SOURCES = {
     "format_metrics": ("plans", "format_metrics.sql", None),
     "stream_metrics": ("plans", "learning_curve.sql", None),
     "stateful_map": ("plans", "stateful_map.sql", None),
+    "mailbox_monthly_landings": ("plans", "mailbox_monthly_landings.sql", None),
     "custom_source": ("sources", "custom_source.sql", None),
     "member_weights": ("plans", "member_weights.sql", None),
     "describe_ensemble": ("plans", "describe_ensemble.sql", None),
