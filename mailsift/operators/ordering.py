@@ -54,6 +54,28 @@ def day_bucket(ts_col: str) -> Column:
     return F.to_date(F.col(ts_col))
 
 
+def with_quantile_buckets(df: DataFrame, order: Column, name: str = "__qbucket", rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, bool]:
+    """Add an order-preserving bucket holding about ``rows_per_bucket`` rows each.
+
+    Boundaries are approximate quantiles of ``order`` (a numeric or timestamp
+    expression), applied by binary search in the JVM, so bursts of rows in a narrow
+    range are split across buckets. Returns the frame and whether more than one
+    bucket was needed (with one bucket the column is constant 0).
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    d = df.withColumn("__qorder", order.cast("double"))
+    n = d.count()
+    buckets = math.ceil(n / max(1, rows_per_bucket)) if n else 1
+    if buckets <= 1:
+        return d.withColumn(name, F.lit(0.0)).drop("__qorder"), False
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(x for x in d.approxQuantile("__qorder", probs, 1.0 / (10 * buckets)) if x is not None))
+    splits = [-float("inf"), *cuts, float("inf")]
+    out = Bucketizer(splits=splits, inputCol="__qorder", outputCol=name, handleInvalid="keep").transform(d)
+    return out.drop("__qorder"), True
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -125,8 +147,9 @@ def merge_sources(files: DataFrame, labels: Sequence[str], label_col: str = "lab
         "label_id", (F.array_position(label_array, F.col(label_col)) - 1).cast("int")
     )
     d = d.where(F.col("label_id") >= 0)
-    ranked = running_rank(d, [label_col], ["landed_at", "file_id"], day_bucket("landed_at"), "__rank")
-    return ranked.withColumn("seq", (F.col("__rank") * F.lit(k) + F.col("label_id")).cast("long")).drop("__rank")
+    d, many = with_quantile_buckets(d, F.col("landed_at").cast("double"), "__qb")
+    ranked = running_rank(d, [label_col], ["landed_at", "file_id"], F.col("__qb") if many else None, "__rank")
+    return ranked.withColumn("seq", (F.col("__rank") * F.lit(k) + F.col("label_id")).cast("long")).drop("__rank", "__qb")
 
 
 def first_rows_cutoff(df: DataFrame, size: int, order_col: str = "seq") -> int | None:

@@ -48,3 +48,17 @@ def test_running_word_count_in_many_buckets(spark, odd):
     words = mail.split_words(spark, odd)
     fine = wordcount.running_word_count(words, width=10**15)
     assert_same_rows(fine, [tuple(r) for r in mail.running_word_count(spark, odd).collect()])
+
+
+def test_quantile_buckets_split_a_burst(spark):
+    from mailsift.operators.ordering import running_rank, with_quantile_buckets
+
+    # Made-up order values: a third of the rows crowd into one tiny range.
+    vals = [float(i) for i in range(200)] + [1000.0 + i * 1e-6 for i in range(100)]
+    df = spark.createDataFrame([(v,) for v in vals], "t double")
+    d, many = with_quantile_buckets(df, F.col("t"), "b", rows_per_bucket=30)
+    assert many
+    sizes = [r["count"] for r in d.groupBy("b").count().collect()]
+    assert max(sizes) <= 60
+    ranked = running_rank(d, [], ["t"], F.col("b"), "r")
+    assert sorted((r["t"], r["r"]) for r in ranked.collect()) == [(v, i) for i, v in enumerate(sorted(vals))]
