@@ -33,7 +33,7 @@ from mailsift.operators.features import (
 from mailsift.operators.ordering import bucket_width, first_rows_cutoff, merge_sources as interleave, running_rank, seq_bucket
 from mailsift.operators.wordcount import running_word_count as running_count, word_count
 from mailsift.plans.classify import Features, prequential_curve
-from mailsift.sources.mail import current_files, distinct_landings, labelled_current_mail, landings, readable_bodies
+from mailsift.sources.mail import current_files, distinct_landings, labelled_current_mail, landings, mailbox_names, only_mailboxes, readable_bodies
 from mailsift.sources.tables import read_table
 
 # Warm-up rows per label and vocabulary size of the mailbox classifier.
@@ -102,9 +102,22 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_mail(spark: SparkSession, root: str, labels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """Labelled mail of the listed (or given) mailboxes in merged order, and the labels that have files."""
-    cur, labels = labelled_current_mail(spark, root, labels)
-    return interleave(cur.drop("label"), labels), labels
+    """Labelled mail of the listed (or given) mailboxes in merged order, and the labels that have files.
+
+    The latest landing per path, the label set and the merge order are worked out
+    on a projection without the mail content (kept as a small table); the content
+    of the chosen landings is then fetched once, by ``file_id``.
+    """
+    listed = list(labels) if labels is not None else mailbox_names(spark, root)
+    f = only_mailboxes(landings(spark, root), listed)
+    small = current_files(f.select("path", "landed_at", "file_id", F.col("content").isNotNull().alias("readable")))
+    small = small.where("readable").withColumn("label", T.first_segment("path")).where(F.col("label").isin(listed))
+    small = small.drop("readable").persist(StorageLevel.MEMORY_AND_DISK)
+    present = {r["label"] for r in small.select("label").distinct().collect()}
+    found = [m for m in listed if m in present]
+    order = interleave(small.drop("label"), found).persist(StorageLevel.MEMORY_AND_DISK)
+    content = distinct_landings(f.select("file_id", "content"))
+    return order.join(content, "file_id"), found
 
 
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
