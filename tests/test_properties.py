@@ -47,3 +47,18 @@ def test_last_curve_row_equals_totals(spark):
     assert curve["n"] == tot["n"] == len(rows)
     for m in metrics.METRIC_COLUMNS:
         assert (curve[m] is None and tot[m] is None) or abs(curve[m] - tot[m]) < 1e-12
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from mailsift.plans import mail, runs
+
+    jobs = [runs.learning_curve, mail.running_word_count, mail.merge_sources, mail.classify_mailboxes_bayes]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(tuple(r) for r in job(spark, odd).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
