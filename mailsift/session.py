@@ -1,8 +1,8 @@
 """Session helpers: a local session for development and a shared scratch folder.
 
 Jobs that cut lineage or keep state write under the folder named by the session
-setting ``spark.checkpoint.dir``. On a cluster that setting names shared storage;
-it is only filled in here when a session has none (local development and tests).
+setting ``spark.checkpoint.dir``, which names shared storage on a cluster. Only
+``local_session`` fills it in, where the session has none.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "mailsift") -> SparkSession:
-    """A local session configured the way the library expects to run."""
-    return (
+    """A session on this machine, configured the way the library expects to run."""
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -28,21 +28,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "mails
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mailsift-checkpoints-"))
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up once if it is unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        # Only reached when the session names no shared folder, as in local runs.
-        configured = tempfile.mkdtemp(prefix="mailsift-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    """The session's shared checkpoint folder; an error where it names none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return current.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
