@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import simhash
+from mailsift.llm import quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +16,9 @@ def document_simhash(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint (hex) of every document and the near-duplicate component it belongs to."""
     rows = simhash.near_duplicates(_table(spark, root, "documents"))
     return rows.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document, and whether the quality rules keep it."""
+    docs = _table(spark, root, "documents")
+    return quality.judge_quality(docs, quality.fit_quality_model(docs, _table(spark, root, "labels")))
