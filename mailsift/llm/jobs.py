@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import quality, simhash
+from mailsift.llm import fingerprints, mixing, quality, secret_scan, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,3 +22,24 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repeat counts of every document, and whether the quality rules keep it."""
     docs = _table(spark, root, "documents")
     return quality.judge_quality(docs, quality.fit_quality_model(docs, _table(spark, root, "labels")))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: counts by kind, all spans, and a digest of the basic ones."""
+    found = secret_scan.scan(_table(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{rule.kind}')) as bigint)").alias(f"n_{rule.kind}") for rule in secret_scan.BASE_RULES]
+    return found.select("row.doc_id", *counts, F.sha2(secret_scan.written(base), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy of it, and how alike neighbours and copies are."""
+    rows = fingerprints.fingerprint_edits(_table(spark, root, "documents"))
+    named = [fingerprints.as_text(F.col(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")]
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *named, "near_edited", "near_next")
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times the corpus, sources weighing 5, 2, 1, 5, ..."""
+    drawn = mixing.draw(_table(spark, root, "documents").select("doc_id", "text", "source"))
+    return drawn.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
