@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import fingerprints, mixing, quality, secret_scan, simhash
+from mailsift.llm import fingerprints, mixing, packing, quality, secret_scan, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +43,9 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document go into a mix of one and a half times the corpus, sources weighing 5, 2, 1, 5, ..."""
     drawn = mixing.draw(_table(spark, root, "documents").select("doc_id", "text", "source"))
     return drawn.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    packed = packing.pack(packing.cut_documents(_table(spark, root, "documents")))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
