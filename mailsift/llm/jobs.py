@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import fingerprints, mixing, packing, quality, secret_scan, simhash
+from mailsift.llm import fingerprints, mixing, packing, quality, secret_scan, simhash, warc
+from mailsift.session import scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +50,10 @@ def document_packing(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     packed = packing.pack(packing.cut_documents(_table(spark, root, "documents")))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to web archives in the shared scratch folder, and describe the records read back from there."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archive(_table(spark, root, "pages"), folder)
+    return warc.read_records(spark, folder)
