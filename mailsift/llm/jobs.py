@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import fingerprints, mixing, packing, quality, secret_scan, simhash, warc
+from mailsift.llm import fingerprints, mixing, packing, quality, secret_scan, simhash, substrings, warc
 from mailsift.session import scratch_path
 
 
@@ -57,3 +57,9 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     warc.write_archive(_table(spark, root, "pages"), folder)
     return warc.read_records(spark, folder)
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too, as a digest."""
+    rows = substrings.remove_repeats(_table(spark, root, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.bitmaps import collect_bits, has_bits
 from mailsift.session import cut_lineage
 
 #: A cascade that would be larger isn't built; the list is joined instead.
@@ -59,7 +60,7 @@ def _depth(first: np.ndarray, second: np.ndarray, levels: list[Level]) -> np.nda
     for number, level in enumerate(levels):
         for i in range(level.hashes):
             at = _spots(first[inside], second[inside], number, level.size, i)
-            inside = inside[(level.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            inside = inside[has_bits(level.bits, at)]
         depth[inside] += 1
     return depth
 
@@ -125,12 +126,8 @@ def _fill(keys: DataFrame, levels: list[Level], size: int, hashes: int) -> Level
     def spots(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series(list(np.stack([_spots(first.to_numpy(), second.to_numpy(), number, size, i) for i in range(hashes)], 1)))
 
-    set_bits = _claimed(keys, levels).select(F.explode(spots("first", "second")).alias("bit"))
-    parts = set_bits.groupBy(F.floor(F.col("bit") / 32768).alias("part")).agg(F.bitmap_construct_agg((F.col("bit") % 32768).cast("long")).alias("bits"))
-    bits = np.zeros(-(-size // 32768) * 4096, np.uint8)
-    for row in parts.toLocalIterator():
-        bits[row.part * 4096 : (row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return Level(bits, size, hashes)
+    claimed = _claimed(keys, levels).select(F.explode(spots("first", "second")).alias("spot"))
+    return Level(collect_bits(claimed, F.col("spot"), size), size, hashes)
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
