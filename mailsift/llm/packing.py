@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -20,14 +21,14 @@ TOKENIZER = "word_bpe_49k.json"
 #: Pieces that one task packs, on average. More waste less at the ends, fewer take less memory.
 GROUP_PIECES = 100_000
 #: Different words whose token ids a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
     """Token ids of UTF-8 texts as little-endian 32-bit integers, remembered word by word.
 
-    Right for tokenizers that drop white space and never join what stands on both sides of it. The ids of a text
-    are then those of its words, and most words of a corpus have been seen before.
+    Right for tokenizers that drop white space and case, and split between letters and punctuation. The ids of a
+    text are then those of its words, and those of a word are its letters' and its last punctuation's; most have been seen before.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
@@ -35,21 +36,36 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.cached_words, self.known = cached_words, {}
+        self.cached_words, self.known, self.parts = cached_words, {}, {}
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         for text in texts:
             words = (text or b"").split()
-            new = list(set(words).difference(self.known))
+            new = set(words).difference(self.known)
             if len(self.known) + len(new) > self.cached_words:
-                self.known, new = {}, list(set(words))
-            for start in range(0, len(new), 10_000):
-                part = new[start : start + 10_000]
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-                for word, encoding in zip(part, found, strict=True):
-                    self.known[word] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
+                self.known, self.parts, new = {}, {}, set(words)
+            if new:
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        split = {word: _word_parts(word.decode("utf-8", "replace")) for word in words}
+        new = list({part for parts in split.values() for part in parts}.difference(self.parts))
+        for start in range(0, len(new), 10_000):
+            found = self.tokenizer.encode_batch_fast(new[start : start + 10_000], add_special_tokens=False)
+            self.parts.update(zip(new[start : start + 10_000], (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        self.known.update((word, b"".join([self.parts[part] for part in parts])) for word, parts in split.items())
+
+
+def _word_parts(word: str) -> tuple[str, ...]:
+    """The word, cut before its last punctuation where a letter stands; ASCII in lower case, except for special tokens."""
+    if "<|" in word:
+        return (word,)
+    if word.isascii():
+        word = word.lower()
+    core = word.rstrip(".,!?;:#$%&*")
+    return (core, word[len(core) :]) if core != word and core[-1:].isalpha() else (word,)
+
 
 class OpenWindows:
     """Windows with room left, by room: a segment tree over all capacities finds the tightest one that fits."""
