@@ -14,7 +14,7 @@ from mailsift.llm.linear_model import OrdinalModel, SparseRows, fit_ordinal, sig
 from mailsift.llm.text_features import ngrams
 
 #: Labelled documents that a model is fitted on at most, those with the smallest hash of their id.
-MAX_SAMPLE = 6_000
+MAX_SAMPLE = 5_000
 #: An n-gram in fewer sampled documents than this gets no weight.
 MIN_DOCUMENTS = 4
 
@@ -71,16 +71,18 @@ def fit_text_model(docs: DataFrame, grades: DataFrame, classes: int, features: F
         return TextModel(features, OrdinalModel(np.zeros(size), np.zeros(classes - 1)), 0.0, -np.log(np.arange(classes - 1, 0, -1) / np.arange(1, classes)))
     targets = np.array([r.grade for r in rows])
     columns, values = [np.frombuffer(r.buckets, "<i4") for r in rows], [np.frombuffer(r.amounts, "<f4") for r in rows]
-    frequent = np.bincount(np.concatenate(columns), minlength=size) >= MIN_DOCUMENTS
-    names = np.flatnonzero(frequent)
-    kept = [frequent[c] for c in columns]
-    packed = [(np.searchsorted(names, c[k]), v[k]) for c, v, k in zip(columns, values, kept, strict=True)]
-    del columns, values, kept
+    documents = np.zeros(size, np.int32)
+    for found in columns:
+        documents[found] += 1
+    names = np.flatnonzero(documents >= MIN_DOCUMENTS)
+    number = np.where(documents >= MIN_DOCUMENTS, np.cumsum(documents >= MIN_DOCUMENTS) - 1, -1).astype(np.int32)
+    packed = [(number[c][number[c] >= 0], v[number[c] >= 0]) for c, v in zip(columns, values, strict=True)]
+    del rows, columns, values
 
     def stacked(part: slice) -> SparseRows:
         return SparseRows(np.concatenate([c for c, _ in packed[part]]), np.concatenate([v for _, v in packed[part]]), np.cumsum([len(c) for c, _ in packed[part]]))
 
-    cut = max(1, len(rows) * 3 // 4)
+    cut = max(1, len(targets) * 3 // 4)
     fitted = fit_ordinal(stacked(slice(cut)), targets[:cut], classes, len(names), decay)
     weights = np.zeros(size)
     weights[names] = fitted.weights
