@@ -93,3 +93,8 @@ def first_segment(path: Column | str) -> Column:
 def has_hidden_segment(path: Column | str) -> Column:
     """Whether any path segment starts with '_' or '.', which plain scans skip."""
     return F.exists(F.split(_col(path), "/"), lambda s: s.startswith("_") | s.startswith("."))
+
+
+def utc(timestamp: str) -> Column:
+    """A timestamp whose calendar fields are those of UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(timestamp, F.current_timezone())

@@ -51,7 +51,7 @@ def _with_metrics(df: DataFrame, kmax: int, k: Column, keep: Sequence[str], clas
     n = F.col("__n")
     zero = F.lit(0).cast("long")
     correct = F.aggregate("__d", zero, lambda acc, x: acc + x)
-    agreement = F.aggregate(F.zip_with("__p", "__a", lambda p, a: p * a), zero, lambda acc, x: acc + x)
+    agreement = F.aggregate(F.zip_with("__p", "__a", lambda p, a: p.cast("double") * a), F.lit(0.0), lambda acc, x: acc + x)
 
     def averaged(den: str) -> Column:
         ratios = F.zip_with("__d", den, lambda x, y: F.try_divide(x.cast("double"), y.cast("double")))
@@ -62,7 +62,7 @@ def _with_metrics(df: DataFrame, kmax: int, k: Column, keep: Sequence[str], clas
     d = d.select(
         *keep,
         F.try_divide(correct.cast("double"), n).alias("accuracy"),
-        F.try_divide(agreement.cast("double"), n * n).alias("__pe"),
+        F.try_divide(agreement, n * n).alias("__pe"),
         averaged("__p").alias("precision"),
         averaged("__a").alias("recall"),
     )

@@ -3,7 +3,6 @@ corpus keyed by path."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +80,8 @@ def upsert_mail_corpus(spark: SparkSession, root: str, work: str | None = None,
 
     Days are applied in order and committed in groups of ``days_per_commit``: each
     commit writes a new snapshot of the corpus, then its marker. A restart resumes
-    after the last committed day; a committed day is never applied again. The
-    result does not depend on the grouping.
+    after the last committed landing, by (landed_at, file_id), so mail that lands later
+    on the same day is applied too. The result does not depend on the grouping.
     """
     state = TriggerState(work or scratch_path(spark, "upsert"))
     files = distinct_landings(landings(spark, root).select("file_id", "path", "landed_at", "modified_at", "length", "content"))
@@ -91,20 +90,22 @@ def upsert_mail_corpus(spark: SparkSession, root: str, work: str | None = None,
         F.when(F.col("content").isNotNull(), T.strip_headers(T.decode_utf8("content"))).alias("body"),
         F.to_date("landed_at").alias("day"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
     done = state.committed()
     last = state.last_before(done[-1] + 1) if done else None
-    last_day = dt.date.fromisoformat(last[1]["last_day"]) if last else None
     version = last[0] if last else None
-    pending = [d for d in days if last_day is None or d > last_day]
+    landed, new = F.unix_micros("landed_at"), rows
+    if last:
+        at, file_id = last[1]["last"]
+        new = rows.where((landed > at) | ((landed == at) & (F.col("file_id") > file_id)))
+    pending = sorted(r["day"] for r in new.select("day").distinct().collect())
     for i in range(0, len(pending), max(1, days_per_commit)):
         group = pending[i : i + days_per_commit]
         current = state.read(spark, "corpus", version, UPSERT_SCHEMA) if version is not None else None
-        batch = rows.where((F.col("day") >= F.lit(group[0])) & (F.col("day") <= F.lit(group[-1])))
+        batch = new.where((F.col("day") >= F.lit(group[0])) & (F.col("day") <= F.lit(group[-1])))
         merged = upsert_batch(current, batch)
         nxt = 0 if version is None else version + 1
         state.write(merged, "corpus", nxt)
-        state.commit(nxt, {"last_day": group[-1].isoformat()})
+        state.commit(nxt, {"last": list(batch.agg(F.max(F.struct(landed, "file_id"))).first()[0])})
         version = nxt
     rows.unpersist()
     if version is None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
-from mailsift.operators import bayes, minibatch
+from mailsift.operators import bayes, metrics, minibatch
 from mailsift.functions.text import decode_utf8
 from mailsift.operators.features import (
     fit_vocabularies,
@@ -33,6 +33,8 @@ from mailsift.operators.features import (
 from mailsift.operators.ordering import bucket_width, first_rows_cutoff, merge_sources as interleave, running_rank, seq_bucket
 from mailsift.operators.wordcount import running_word_count as running_count, word_count
 from mailsift.plans.classify import Features, prequential_curve
+from mailsift.session import cut_lineage, scratch_path
+from mailsift.sinks.metrics_csv import write_metrics_csv
 from mailsift.sources.mail import current_files, distinct_landings, labelled_current_mail, landings, mailbox_names, only_mailboxes, readable_bodies
 from mailsift.sources.tables import read_table
 
@@ -186,10 +188,28 @@ def mailbox_term_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- learners on mail
 
 
-def classify_mailboxes_bayes(spark: SparkSession, root: str) -> DataFrame:
-    """Test-then-train multinomial naive Bayes over all listed mailboxes: the learning curve."""
+def classify_mailboxes_bayes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test-then-train multinomial naive Bayes over all listed mailboxes: the learning curve.
+
+    Also writes the vocabulary as a table and the curve as CSV, below ``out`` or a new scratch folder.
+    """
+    f = mail_features(spark, root)
+    out = out or scratch_path(spark, "mailboxes-bayes")
+    f.vocab.terms.write.parquet(f"{out}/vocabulary")
+    curve = cut_lineage(prequential_curve(f))
+    name = "".join(f"[{label}]" for label in reversed(f.labels)) + f"{WARMUP_PER_LABEL}mails"
+    write_metrics_csv(curve.withColumn("run_name", F.lit(name)).withColumn("learner", F.lit("naive_bayes_multinomial")), f"{out}/curves")
+    return curve
+
+
+def classify_mailboxes_bayes_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """The learning curve of ``classify_mailboxes_bayes`` begun afresh each calendar quarter; the model goes on learning."""
     f = mail_features(spark, root)
-    return prequential_curve(f)
+    width = bucket_width(f.rows, "seq")
+    scored = bayes.prequential(f.rows.select("seq", "label_id", "label"), f.tc, f.k, f.vocab.size, width)
+    epochs = f.rows.select("seq", F.quarter(T.utc("landed_at")).alias("epoch"))
+    curve = metrics.learning_curve(scored.join(epochs, "seq").withColumn("k", F.lit(f.k)), ["epoch"], f.k, width=width)
+    return curve.select("epoch", "n", "seq", *metrics.METRIC_COLUMNS, "label")
 
 
 def nb_multinomial_train(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +285,7 @@ def reset_on_epoch(spark: SparkSession, root: str) -> DataFrame:
     m, labels = merged_mail(spark, root)
     k = len(labels)
     rows = m.select(
-        "seq", "label_id", F.quarter("landed_at").alias("epoch"), T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens")
+        "seq", "label_id", F.quarter(T.utc("landed_at")).alias("epoch"), T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens")
     )
     rows = drop_stops(rows, "tokens", stop_words(spark, root), ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
     width = bucket_width(rows, "seq")
@@ -331,7 +351,7 @@ def mailbox_monthly_landings(spark: SparkSession, root: str) -> DataFrame:
     """Landing volume per top folder and UTC landing month: rows delivered, distinct files,
     bytes of the distinct files and unreadable files, to watch the archive grow."""
     f = landings(spark, root).select("file_id", "path", "landed_at", "length", F.col("content").isNull().alias("unreadable"))
-    f = f.withColumn("mailbox", T.first_segment("path")).withColumn("month", F.date_trunc("month", "landed_at"))
+    f = f.withColumn("mailbox", T.first_segment("path")).withColumn("month", F.date_trunc("month", T.utc("landed_at")))
     per_file = distinct_landings(f.select("file_id", "mailbox", "month", "length", "unreadable"))
     delivered = f.groupBy("mailbox", "month").agg(F.count(F.lit(1)).alias("landings"))
     files = per_file.groupBy("mailbox", "month").agg(

@@ -109,6 +109,11 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     return run_curves(spark, root).select("experiment_id", "n", *metrics.METRIC_COLUMNS, "label")
 
 
+def learning_curve_every(spark: SparkSession, root: str, every: int = 50) -> DataFrame:
+    """The learning curve of each run at every ``every``-th prediction, for long runs."""
+    return learning_curve(spark, root).where(F.col("n") % every == 0)
+
+
 def format_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Each run's learning curve as the classifier's progress lines."""
     curve = run_curves(spark, root).join(experiments(spark, root).select("experiment_id", "learner"), "experiment_id")

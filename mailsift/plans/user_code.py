@@ -11,7 +11,7 @@ from mailsift.operators.udf import RUNNING_OUTPUT, RUNNING_STATE, flat_map as fl
 from mailsift.session import scratch_path
 from mailsift.sources.landing_source import custom_source as monthly_source
 from mailsift.sources.mail import landings, readable_bodies
-from mailsift.sources.tables import EVENTS
+from mailsift.sources.tables import EVENTS, stream_table
 from mailsift.streaming.state import TriggerState, run_until_drained
 
 _TRAILING_BREAK = re.compile(r"(\r\n|\n|\r)\Z")
@@ -39,10 +39,7 @@ def stateful_map(spark: SparkSession, root: str, files_per_trigger: int = 1, wor
     ``source`` is a folder of ``events`` Parquet files (by default the table itself).
     """
     state = TriggerState(work or scratch_path(spark, "stateful-map"))
-    reader = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_trigger)
-    if source is None:
-        reader = reader.option("pathGlobFilter", "events.parquet")
-    events = reader.parquet(source or root).select("user_id", "ts", "event_id", "value")
+    events = stream_table(spark, root, "events", EVENTS, files_per_trigger, source).select("user_id", "ts", "event_id", "value")
     updates = keyed_state(events, ["user_id"], running_totals_by_key, RUNNING_OUTPUT, RUNNING_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:

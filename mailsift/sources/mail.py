@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.functions.text import decode_utf8, first_segment, has_hidden_segment, split_lines, strip_headers
-from mailsift.sources.tables import read_table
+from mailsift.functions.text import decode_utf8, first_segment, has_hidden_segment, is_valid_utf8, split_lines, strip_headers
+from mailsift.sources.tables import MAIL_FILES, read_table, stream_table
 
 
 def landings(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +25,14 @@ def landings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "mail_files")
 
 
+def landing_stream(spark: SparkSession, root: str, files_per_trigger: int) -> DataFrame:
+    """Landings as they arrive, each ``file_id`` once however late or often it is delivered.
+
+    The stream keeps every ``file_id`` it has seen as state; use the RocksDB state store for large archives.
+    """
+    return stream_table(spark, root, "mail_files", MAIL_FILES, files_per_trigger).dropDuplicates(["file_id"])
+
+
 def distinct_landings(files: DataFrame) -> DataFrame:
     """One row per ``file_id``; repeated deliveries are identical, so any copy will do."""
     cols = [c for c in files.columns if c != "file_id"]
@@ -130,3 +138,11 @@ def labelled_current_mail(spark: SparkSession, root: str, labels: Sequence[str]
     cur = cur.withColumn("label", first_segment("path")).where(F.col("label").isin(listed))
     present = {r["label"] for r in cur.select("label").distinct().collect()}
     return cur, [m for m in listed if m in present]
+
+
+def read_mail_latin1_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Every readable landing's body with no letter lost: UTF-8 where all of it is valid, else Latin-1."""
+    files = distinct_landings(landings(spark, root).select("file_id", "path", "content").where("content is not null"))
+    valid = is_valid_utf8("content")
+    text = F.when(valid, F.col("content").cast("string")).otherwise(F.decode("content", "ISO-8859-1"))
+    return files.select("file_id", "path", F.when(valid, "UTF-8").otherwise("ISO-8859-1").alias("charset"), strip_headers(text).alias("body"))

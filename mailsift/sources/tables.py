@@ -131,3 +131,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one archive table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_trigger: int, source: str | None = None) -> DataFrame:
+    """A table as a stream of its files, oldest first; ``source`` reads another folder of such files.
+
+    The last letter is a pattern, as the file stream then takes a table that is one file as well as a folder of parts.
+    """
+    path = source or f"{table_path(root, name)[:-1]}[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
