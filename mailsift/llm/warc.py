@@ -28,7 +28,14 @@ def _chunks(payload: Column, chunk_bytes: int) -> Column:
     cut = lambda part: F.transform(
         F.sequence(F.lit(1), size(part), F.lit(chunk_bytes)), lambda at: F.substring(part.cast("binary"), at.cast("int"), F.lit(chunk_bytes))
     )
-    return F.flatten(F.transform(F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)", -1), cut))
+    apart = F.when(F.contains(payload, F.lit(_VERSION)), F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)", -1)).otherwise(F.array(payload))
+    return F.flatten(F.transform(apart, cut))
+
+
+def _page(record: Column) -> Column:
+    """The page_id in a record's name; NULL if it has none."""
+    number = F.regexp_extract(record, r"<urn:page:(-?\d+)[:>]", 1)
+    return F.when(number != "", number).cast("long")
 
 
 def records(pages: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def write_archive(pages: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES)
     """Write a record for every row of ``pages`` into new gzip files in ``folder``."""
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     line = lambda value: F.regexp_replace(F.coalesce(value, F.lit("")), r"[\r\n]+", "%0A")
-    named = records(pages).withColumn("record", F.concat_ws(":", F.lit("<urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.monotonically_increasing_id()))
+    named = records(pages).withColumn("record", F.concat_ws(":", F.lit("<urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.monotonically_increasing_id()))
     parts = F.when(F.col("refers_to").isNull(), _chunks(F.col("payload"), chunk_bytes)).otherwise(F.array(F.lit(b"")))
     rows = named.withColumn("parts", parts).select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("part", "data")).drop("parts", "payload")
 
@@ -90,14 +97,13 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.select("field", block.alias("block"), (field("WARC-Type") != "continuation").alias("starts"))
     http = F.when(F.col("starts"), F.substring_index(F.col("block").cast("string"), _END, 1))
     rows = rows.withColumn("http", http)
-    page = lambda name: F.regexp_extract(field(name), r"<urn:page:(-?\d+)", 1)
     return rows.select(
         F.when(F.col("starts"), field("WARC-Record-ID")).otherwise(field("WARC-Segment-Origin-ID")).alias("record"),
         (F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)) - 1).alias("chunk"),
         field("WARC-Segment-Number").isNotNull().alias("in_chunks"),
         field("WARC-Type").alias("record_type"),
-        F.when(page("WARC-Record-ID") != "", page("WARC-Record-ID")).cast("long").alias("page_id"),
-        F.when(page("WARC-Refers-To") != "", page("WARC-Refers-To")).cast("long").alias("refers_to"),
+        _page(field("WARC-Record-ID")).alias("page_id"),
+        _page(field("WARC-Refers-To")).alias("refers_to"),
         F.regexp_extract("http", r"Content-Length: (\d+)", 1).alias("stated_bytes"),
         F.regexp_extract(field("WARC-Payload-Digest"), r"sha256:(\w+)", 1).alias("stated_digest"),
         F.when(F.col("starts"), F.expr("substring(block, octet_length(http) + 5)")).otherwise(F.col("block")).alias("data"),
@@ -131,7 +137,6 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Digests and sizes of responses are those of the payload as read; a revisit has none and states its own.
     """
     chunks = read_chunks(spark, folder)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     revisit = F.col("record_type") == "revisit"
     whole = chunks.where("not in_chunks").select(
         "page_id",
@@ -140,6 +145,5 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
-    long = chunks.where("in_chunks")
-    starts = long.where("chunk = 0").select("record", "page_id", "record_type", "refers_to")
-    return whole.union(starts.join(chunk_digests(long), "record").select(columns))
+    joined = chunk_digests(chunks.where("in_chunks"))  # only responses are long enough
+    return whole.union(joined.select(_page(F.col("record")), "payload_bytes", "payload_digest", F.lit("response"), F.lit(None).cast("long")))
