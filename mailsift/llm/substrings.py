@@ -57,7 +57,7 @@ def _runs(docs: DataFrame, window: int, known=None, positions: bool = False, wor
                 yield content if known and own[i] else anchor, content, *[start, count] * positions, *[run if varied[i] else None] * words
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):
             keys = zip(batch.row.tolist(), batch.doc.tolist(), word_hashes(list(batch.text)), strict=True)
             yield pd.DataFrame([(row, doc, *run) for row, doc, hashes in keys for run in of_text(hashes)], columns=columns)
 
