@@ -12,6 +12,7 @@ Two row sets recur:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -103,37 +104,43 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     return cur.join(exps, "label").select("experiment_id", "path", "label", F.col("label_id").cast("int"))
 
 
-def merged_mail(spark: SparkSession, root: str, labels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """Labelled mail of the listed (or given) mailboxes in merged order, and the labels that have files.
+def mail_order(spark: SparkSession, root: str, labels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Merged order of the labelled mail, without its content, and the labels.
 
-    The latest landing per path, the label set and the merge order are worked out
-    on a projection without the mail content (kept as a small table); the content
-    of the chosen landings is then fetched once, by ``file_id``.
+    These are the given ones, or else the listed mailboxes that have mail.
     """
     listed = list(labels) if labels is not None else mailbox_names(spark, root)
     f = only_mailboxes(landings(spark, root), listed)
     small = current_files(f.select("path", "landed_at", "file_id", F.col("content").isNotNull().alias("readable")))
     small = small.where("readable").withColumn("label", T.first_segment("path")).where(F.col("label").isin(listed))
     small = small.drop("readable").persist(StorageLevel.MEMORY_AND_DISK)
-    present = {r["label"] for r in small.select("label").distinct().collect()}
-    found = [m for m in listed if m in present]
-    order = interleave(small.drop("label"), found).persist(StorageLevel.MEMORY_AND_DISK)
-    content = distinct_landings(f.select("file_id", "content"))
-    return order.join(content, "file_id"), found
+    if labels is None:
+        present = {r["label"] for r in small.select("label").distinct().collect()}
+        listed = [m for m in listed if m in present]
+    return interleave(small.drop("label"), listed).persist(StorageLevel.MEMORY_AND_DISK), listed
+
+
+def with_content(spark: SparkSession, root: str, order: DataFrame, labels: list[str]) -> DataFrame:
+    """Add the mail's ``content``, fetched once by ``file_id``."""
+    f = only_mailboxes(landings(spark, root), labels).select("file_id", "content")
+    return order.join(distinct_landings(f), "file_id")
 
 
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
     """Per-mailbox mail sources interleaved in turn into one ordered stream."""
-    m, _ = merged_mail(spark, root)
-    return m.select("path", "label", "label_id", "seq")
+    return mail_order(spark, root)[0].select("path", "label", "label_id", "seq")
+
+
+def warmup_flag(order: DataFrame, size: int):
+    """Whether a row is among the ``size`` first by ``seq``."""
+    cutoff = first_rows_cutoff(order, size)
+    return F.lit(False) if cutoff is None else F.col("seq") <= F.lit(cutoff)
 
 
 def warmup_split(spark: SparkSession, root: str) -> DataFrame:
     """The first 15*K rows of the merged stream, marked as the vocabulary warm-up."""
-    m, labels = merged_mail(spark, root)
-    cutoff = first_rows_cutoff(m, WARMUP_PER_LABEL * len(labels))
-    flag = F.lit(False) if cutoff is None else F.col("seq") <= F.lit(cutoff)
-    return m.select("seq", flag.alias("is_warmup"))
+    order, labels = mail_order(spark, root)
+    return order.select("seq", warmup_flag(order, WARMUP_PER_LABEL * len(labels)).alias("is_warmup"))
 
 
 @dataclass
@@ -148,15 +155,25 @@ def mail_features(
     labels: list[str] | None = None,
     warmup_per_label: int = WARMUP_PER_LABEL,
 ) -> MailFeatures:
-    """Labelled mail, tokenised without stop words, vocabulary fitted on the warm-up, term counts."""
-    m, labels = merged_mail(spark, root, labels)
-    rows = m.select("seq", "label", "label_id", "path", "landed_at", "file_id", T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens"))
-    rows = drop_stops(rows, "tokens", stop_words(spark, root), ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
-    cutoff = first_rows_cutoff(rows, warmup_per_label * len(labels))
-    rows = rows.withColumn("is_warmup", F.lit(False) if cutoff is None else F.col("seq") <= F.lit(cutoff))
-    vocab = frozen_vocabulary(fit_vocab(rows.where("is_warmup"), "tokens", words_to_keep))
-    tc = term_counts(rows, ["seq", "label_id"], "tokens", vocab).persist(StorageLevel.MEMORY_AND_DISK)
-    return MailFeatures(rows, tc, vocab, len(labels), labels)
+    """Labelled mail in merged order, the vocabulary of its warm-up, and counts of the known terms.
+
+    The warm-up is found without mail content, so fitting the vocabulary reads few
+    mails; one more pass over all content keeps only counts of known terms.
+    """
+    order, labels = mail_order(spark, root, labels)
+    rows = order.withColumn("is_warmup", warmup_flag(order, warmup_per_label * len(labels)))
+    stops = stop_words(spark, root).cache()
+
+    def tokens(mails: DataFrame) -> DataFrame:
+        text = T.tokenize(T.strip_headers(decode_utf8("content")))
+        return drop_stops(mails.select("seq", "label_id", text.alias("tokens")), "tokens", stops, ["seq"])
+
+    # The warm-up has a fixed number of mails for each label, so its ids are few.
+    warm = rows.where("is_warmup").select("file_id", "seq", "label_id")
+    chosen = only_mailboxes(landings(spark, root), labels).select("file_id", "content").join(F.broadcast(warm.select("file_id")), "file_id", "left_semi")
+    vocab = frozen_vocabulary(fit_vocab(tokens(distinct_landings(chosen).join(F.broadcast(warm), "file_id")), "tokens", words_to_keep))
+    known = term_counts(tokens(with_content(spark, root, order, labels)), ["seq", "label_id"], "tokens", vocab)
+    return MailFeatures(rows, known.persist(StorageLevel.MEMORY_AND_DISK), vocab, len(labels), labels)
 
 
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +256,7 @@ BATCH_SIZE = 50
 
 def _packed(f: MailFeatures, unit_length: bool, size: int = BATCH_SIZE) -> tuple[DataFrame, int]:
     rows = minibatch.with_batches(f.rows.select("seq", "label_id", "is_warmup"), size)
-    packed = minibatch.materialise(minibatch.pack(rows, f.tc, unit_length), 1)
+    packed = minibatch.materialise(minibatch.pack(rows, f.tc, unit_length))
     return packed, minibatch.batch_count(packed)
 
 
@@ -248,8 +265,8 @@ def perceptron_train(spark: SparkSession, root: str) -> DataFrame:
     f = mail_features(spark, root)
     packed, batches = _packed(f, unit_length=True)
     start = np.zeros((f.k, f.vocab.size + 1))
-    _, states = minibatch.run_chunked(packed, batches, start, minibatch.perceptron_step(), minibatch.perceptron_votes, BATCH_SIZE)
-    return minibatch.weights_table(spark, states[-1])
+    _, weights = minibatch.run_chunked(packed, batches, start, minibatch.perceptron_step(), minibatch.perceptron_votes, BATCH_SIZE)
+    return minibatch.weights_table(spark, weights)
 
 
 def prequential_perceptron(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +278,28 @@ def prequential_perceptron(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+def perceptron_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's mail scored by a perceptron that has learnt from the months before, for every perceptron experiment.
+
+    The experiments learn side by side; the months are those of UTC.
+    """
+    parts, shapes, online = [], {}, {}
+    for e in read_table(spark, root, "experiments").where(F.col("learner") == "perceptron").orderBy("experiment_id").collect():
+        f = mail_features(spark, root, e["words_to_keep"], list(e["labels"]), e["warmup_per_label"])
+        run = e["experiment_id"]
+        shapes[run], online[run] = (f.k, f.vocab.size), e["online"]
+        landed = T.utc("landed_at")
+        rows = f.rows.select("seq", "label_id", "is_warmup", (F.year(landed) * 12 + F.month(landed) - 1).cast("long").alias("batch"))
+        month = F.make_date(F.floor(F.col("batch") / 12).cast("int"), (F.col("batch") % 12 + 1).cast("int"), F.lit(1))
+        parts.append(minibatch.pack(rows, f.tc, unit_length=True).select(F.lit(run).cast("long").alias("run"), month.alias("month"), "seq", "label_id", "is_warmup", "idx", "val"))
+    if not parts:
+        return spark.createDataFrame([], "experiment_id long, seq long, month date, label_id int, votes array<double>, pred_id int")
+    path = scratch_path(spark, "perceptron-months")
+    reduce(DataFrame.unionByName, parts).repartitionByRange("month", "seq").write.partitionBy("month").parquet(path)
+    rows = spark.read.schema(parts[0].schema).parquet(path)
+    return minibatch.monthly_perceptron(rows, shapes, online).withColumnRenamed("run", "experiment_id")
+
+
 def selective_training(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes that learns from the warm-up and then only from mail it already gets right."""
     f = mail_features(spark, root)
@@ -282,7 +321,8 @@ def reset_on_epoch(spark: SparkSession, root: str) -> DataFrame:
     a model that starts empty; ``epoch`` is a key of every running sum, so the
     epochs are computed side by side rather than one after another.
     """
-    m, labels = merged_mail(spark, root)
+    order, labels = mail_order(spark, root)
+    m = with_content(spark, root, order, labels)
     k = len(labels)
     rows = m.select(
         "seq", "label_id", F.quarter(T.utc("landed_at")).alias("epoch"), T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens")
