@@ -49,10 +49,11 @@ def documents_mail_tree_roundtrip(spark: SparkSession, root: str, tree: str | No
     ``Message-ID`` and an ``X-FileName`` header, a blank line and the text. The tree
     is written from the executors into a fresh folder and read back from the
     language folders only; the body is then a line feed followed by the text.
-    Documents without a language or source have no folder and are not written.
+    A missing or empty language or source is written as ``unknown``, so every document has a file.
     """
     tree = tree or scratch_path(spark, "mail-tree")
-    docs = read_table(spark, root, "documents").where(F.col("lang").isNotNull() & F.col("source").isNotNull())
+    known = {c: F.when(F.col(c) != "", F.col(c)).otherwise("unknown") for c in ("lang", "source")}
+    docs = read_table(spark, root, "documents").withColumns(known)
     path = F.concat_ws("/", "lang", "source", F.concat(F.lpad(F.col("doc_id").cast("string"), 12, "0"), F.lit(".")))
     content = F.concat(
         F.lit("Message-ID: "), F.col("doc_id").cast("string"), F.lit("\nX-FileName: "), F.col("source"), F.lit("\n\n"),

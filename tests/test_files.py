@@ -11,9 +11,8 @@ from tests.compare import assert_same_rows
 def test_documents_mail_tree_roundtrip(spark, odd, tmp_path):
     got = documents.documents_mail_tree_roundtrip(spark, odd, str(tmp_path / "tree"))
     exp = [
-        (d["doc_id"], f"{d['lang']}/{d['source']}/{d['doc_id']:012d}.", d["lang"], "\n" + (d["text"] or ""))
+        (d["doc_id"], f"{d['lang'] or 'unknown'}/{d['source'] or 'unknown'}/{d['doc_id']:012d}.", d["lang"] or "unknown", "\n" + (d["text"] or ""))
         for d in P.table(odd, "documents")
-        if d["lang"] is not None and d["source"] is not None
     ]
     assert_same_rows(got, exp)
 
