@@ -29,27 +29,6 @@ def vote_at(votes: Column | str, index: Column | str) -> Column:
     return F.coalesce(F.try_element_at(_col(votes), _col(index) + 1), F.lit(0.0))
 
 
-def round_votes(votes: Column | str, decimals: int = VOTE_DECIMALS) -> Column:
-    return F.transform(_col(votes), lambda x: F.round(x, decimals))
-
-
-def softmax(scores: Column | str) -> Column:
-    """softmax of an array of log scores, computed after subtracting the maximum."""
-    s = _col(scores)
-    top = F.array_max(s)
-    ex = F.transform(s, lambda x: F.exp(x - top))
-    total = F.aggregate(ex, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(ex, lambda x: x / total)
-
-
-def normalise(votes: Column | str) -> Column:
-    """Votes divided by their sum; all equal when the sum is zero."""
-    v = _col(votes)
-    total = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
-    k = F.size(v).cast("double")
-    return F.when(total == 0, F.transform(v, lambda x: F.lit(1.0) / k)).otherwise(F.transform(v, lambda x: x / total))
-
-
 def two_decimals(x: Column | str) -> Column:
     """A number with at most two decimals, rounded half to even, no trailing zeros,
     no point when whole and no zero before the point (0.5 as '.5', -0.25 as '-.25')."""

@@ -94,14 +94,6 @@ def term_counts(df: DataFrame, id_cols: Sequence[str], tokens_col: str, vocab: V
     return known.groupBy(*id_cols, "term_id").agg(F.count(F.lit(1)).alias("x"))
 
 
-def vectorize(df: DataFrame, id_cols: Sequence[str], tokens_col: str, vocab: Vocabulary) -> DataFrame:
-    """Add ``features map<int,bigint>`` of term counts; rows without known terms keep an empty map."""
-    tc = term_counts(df, id_cols, tokens_col, vocab)
-    maps = tc.groupBy(*id_cols).agg(F.map_from_entries(F.collect_list(F.struct("term_id", "x"))).alias("features"))
-    out = df.join(maps, list(id_cols), "left")
-    return out.withColumn("features", F.coalesce("features", F.create_map().cast("map<int,bigint>")))
-
-
 def fit_vocabularies(df: DataFrame, keys: list[str], tokens_col: str, words_to_keep: int) -> DataFrame:
     """One vocabulary per group: ``keys..., term, term_id, n`` with the same rule as
     :func:`fit_vocabulary` applied inside each group.

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.operators.ordering import bucket_width, running_sums, seq_bucket
+from mailsift.operators.ordering import Buckets, order_buckets, running_sums
 
 METRIC_COLUMNS = ["accuracy", "kappa", "precision", "recall", "f_score"]
 
@@ -78,7 +78,7 @@ def learning_curve(
     order_col: str = "seq",
     extra: Sequence[str] = ("label",),
     classes: str = "all_but_last",
-    width: int | None = None,
+    buckets: Buckets | None = None,
     start: DataFrame | None = None,
 ) -> DataFrame:
     """Cumulative metrics after every row, per ``keys``, in ``order_col`` order.
@@ -88,8 +88,8 @@ def learning_curve(
     ``start`` optionally holds counts from earlier rows (``keys..., n, p0.., a0.., d0..``,
     as :func:`counts` returns), which offset every running count.
     """
-    width = bucket_width(preds, order_col) if width is None else width
-    sums = running_sums(preds, keys, [order_col], seq_bucket(order_col, width), _indicator_sums(kmax), inclusive=True)
+    buckets = order_buckets(preds, order_col) if buckets is None else buckets
+    sums = running_sums(preds, keys, [order_col], buckets.of(order_col), _indicator_sums(kmax), inclusive=True)
     if start is not None:
         names = list(_indicator_sums(kmax))
         base = start.select(*keys, *[F.col(n).alias(f"__s_{n}") for n in names])

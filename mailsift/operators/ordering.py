@@ -4,7 +4,8 @@
 window partitioned by a hot key sends that key's rows to one task. Running sums
 here are computed in order-preserving buckets instead:
 
-1. each row gets a bucket that grows with its order (``seq div width``, or a day);
+1. each row gets one of a fixed number of buckets, cut so that each holds about as many rows
+   (rows with one landing time, or the words of one file, are cut by the next sort column);
 2. the totals per key and bucket are aggregated, with map-side combining;
 3. an exclusive running sum over those totals (one row per key and bucket) gives
    each bucket its offset;
@@ -16,71 +17,75 @@ No task ever holds more than one bucket of one key, whatever the skew.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import first_segment
 
-# Rows per bucket that one task sorts for a running sum.
-DEFAULT_BUCKET_ROWS = 1 << 17
+# Buckets that an order is cut into, whatever its length.
+BUCKETS = 256
 _BUCKET = "__bucket"
 
 
-# Width meaning "all rows fit in one bucket": running sums then need no bucket offsets.
-SINGLE_BUCKET = 0
+def _longs(values: Sequence[int]) -> str:
+    listed = f"split('{','.join(map(str, values))}', ',')" if len(values) else "array()"  # one constant, however many values
+    return f"cast({listed} as array<bigint>)"
 
 
-def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> int:
-    """Width of ``order_col div width`` buckets that hold about ``rows_per_bucket`` rows,
-    or ``SINGLE_BUCKET`` when all rows fit in one."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None or row["n"] <= rows_per_bucket:
-        return SINGLE_BUCKET
-    buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
-    return max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
+def _count_below(cuts: Column, value: Column) -> Column:
+    """How many of the ascending ``cuts`` (fewer than 2 * BUCKETS) are below ``value``, by binary search."""
+    steps = F.expr(_longs([1 << i for i in reversed(range(BUCKETS.bit_length()))]))
+    further = lambda at, step: F.when(F.get(cuts, (at + step - 1).cast("int")) < value, at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0).cast("long"), further)
 
 
-def seq_bucket(order_col: str, width: int) -> Column | None:
-    """Order-preserving bucket of ``order_col``; None for ``SINGLE_BUCKET``."""
-    if width == SINGLE_BUCKET:
-        return None
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+class Buckets(NamedTuple):
+    """Ascending cuts of an order's first column; ``inner`` has cuts of the second one for values with very many rows."""
 
+    cuts: Sequence[int]
+    inner: Mapping[int, Sequence[int]] = {}
 
-def day_bucket(ts_col: str) -> Column:
-    return F.to_date(F.col(ts_col))
+    def of(self, first: str | Column, second: str | Column | None = None) -> Column:
+        """Number of a row's bucket, which never falls along the order. NULL comes first, as when sorting."""
+        first = F.col(first) if isinstance(first, str) else first
+        cuts = F.expr(_longs(self.cuts))
+        below = _count_below(cuts, first)
+        if not self.inner:
+            return below
+        second = F.col(second) if isinstance(second, str) else second
+        inner = F.expr(f"array({', '.join(_longs(self.inner.get(c, ())) for c in self.cuts)})")
+        at = F.get(cuts, below.cast("int")) == first  # rows at a cut come after the others below it
+        inside = F.when(at, 2 * BUCKETS + _count_below(F.get(inner, below.cast("int")), second)).otherwise(0)
+        return below * (4 * BUCKETS) + inside
 
 
-def with_quantile_buckets(df: DataFrame, order: Column, name: str = "__qbucket", rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, bool]:
-    """Add an order-preserving bucket holding about ``rows_per_bucket`` rows each.
+def order_buckets(df: DataFrame, first: str | Column, second: str | Column | None = None) -> Buckets:
+    """Cut the order by ``first`` (then ``second``), both whole numbers, into at most BUCKETS parts of about equal counts.
 
-    Boundaries are approximate quantiles of ``order`` (a numeric or timestamp
-    expression), applied by binary search in the JVM, so bursts of rows in a narrow
-    range are split across buckets. Returns the frame and whether more than one
-    bucket was needed (with one bucket the column is constant 0).
+    The cuts are approximate quantiles, merged from small summaries of each partition. A value of ``first`` that
+    fills several parts is cut by ``second``, so rows that landed at the same moment don't share one bucket.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    d = df.withColumn("__qorder", order.cast("double"))
-    n = d.count()
-    buckets = math.ceil(n / max(1, rows_per_bucket)) if n else 1
-    if buckets <= 1:
-        return d.withColumn(name, F.lit(0.0)).drop("__qorder"), False
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(x for x in d.approxQuantile("__qorder", probs, 1.0 / (10 * buckets)) if x is not None))
-    splits = [-float("inf"), *cuts, float("inf")]
-    out = Bucketizer(splits=splits, inputCol="__qorder", outputCol=name, handleInvalid="keep").transform(d)
-    return out.drop("__qorder"), True
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    quantiles = lambda c: F.percentile_approx(c, shares, 10 * BUCKETS)
+    found = df.agg(quantiles(first)).first()[0] or []
+    cuts = sorted(set(found))
+    parts = {c: n for c in cuts if (n := found.count(c)) > 1}
+    if second is None or not parts:
+        return Buckets(cuts)
+    value = (F.col(first) if isinstance(first, str) else first).alias("value")
+    crowded = df.select(value, (F.col(second) if isinstance(second, str) else second).alias("next"))
+    crowded = crowded.where(F.array_contains(F.expr(_longs(list(parts))), F.col("value"))).groupBy("value").agg(quantiles("next").alias("cuts"))
+    return Buckets(cuts, {r["value"]: sorted(set((r["cuts"] or [])[:: BUCKETS // (parts[r["value"]] + 1) or 1])) for r in crowded.collect()})
 
 
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    bucket: Column | None,
+    bucket: Column,
     values: Mapping[str, Column],
     inclusive: bool = True,
 ) -> DataFrame:
@@ -88,18 +93,11 @@ def running_sums(
 
     ``bucket`` must not decrease along ``order`` within a key. With ``inclusive`` the
     row itself is counted, otherwise only the rows before it. NULL keys form a key
-    of their own. A ``bucket`` of None means the input is known to be small (one
-    bucket): the window then runs per key directly.
+    of their own.
     """
     keys = list(keys)
     names = list(values)
     end = 0 if inclusive else -1
-    if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        kept = [c for c in df.columns if c not in names]
-        return df.select(
-            *kept, *[F.coalesce(F.sum(F.coalesce(values[n], F.lit(0))).over(w), F.lit(0)).alias(n) for n in names]
-        )
     tmp = {n: f"__v_{i}" for i, n in enumerate(names)}
     d = df.select("*", bucket.alias(_BUCKET), *[F.coalesce(values[n], F.lit(0)).alias(tmp[n]) for n in names])
 
@@ -133,6 +131,12 @@ def running_rank(
     return running_sums(df, keys, order, bucket, {name: F.lit(1).cast("long")}, inclusive=False)
 
 
+def landing_bucket(files: DataFrame) -> Column:
+    """Bucket of a row of ``files`` in the order ``(landed_at, file_id)``."""
+    landed = F.unix_micros("landed_at")
+    return order_buckets(files, landed, "file_id").of(landed, "file_id")
+
+
 def merge_sources(files: DataFrame, labels: Sequence[str], label_col: str = "label") -> DataFrame:
     """Interleave per-label sources in turn: ``seq = rank * K + label_id``.
 
@@ -147,9 +151,8 @@ def merge_sources(files: DataFrame, labels: Sequence[str], label_col: str = "lab
         "label_id", (F.array_position(label_array, F.col(label_col)) - 1).cast("int")
     )
     d = d.where(F.col("label_id") >= 0)
-    d, many = with_quantile_buckets(d, F.col("landed_at").cast("double"), "__qb")
-    ranked = running_rank(d, [label_col], ["landed_at", "file_id"], F.col("__qb") if many else None, "__rank")
-    return ranked.withColumn("seq", (F.col("__rank") * F.lit(k) + F.col("label_id")).cast("long")).drop("__rank", "__qb")
+    ranked = running_rank(d, [label_col], ["landed_at", "file_id"], landing_bucket(d), "__rank")
+    return ranked.withColumn("seq", (F.col("__rank") * F.lit(k) + F.col("label_id")).cast("long")).drop("__rank")
 
 
 def first_rows_cutoff(df: DataFrame, size: int, order_col: str = "seq") -> int | None:
@@ -158,10 +161,3 @@ def first_rows_cutoff(df: DataFrame, size: int, order_col: str = "seq") -> int |
         return None
     top = df.select(order_col).orderBy(order_col).limit(size).agg(F.max(order_col).alias("m")).first()
     return None if top is None else top["m"]
-
-
-def warmup_split(df: DataFrame, size: int, order_col: str = "seq") -> DataFrame:
-    """Mark the ``size`` smallest ``order_col`` values as the warm-up (never ``seq < size``)."""
-    cutoff = first_rows_cutoff(df, size, order_col)
-    flag = F.lit(False) if cutoff is None else F.col(order_col) <= F.lit(cutoff)
-    return df.withColumn("is_warmup", flag)

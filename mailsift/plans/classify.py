@@ -19,7 +19,7 @@ from mailsift.functions.text import remove_stopwords as remove_stopwords_col
 from mailsift.functions.text import tokenize
 from mailsift.operators import bayes, metrics
 from mailsift.operators.features import Vocabulary, fit_vocabulary, frozen_vocabulary, term_counts
-from mailsift.operators.ordering import bucket_width, first_rows_cutoff
+from mailsift.operators.ordering import Buckets, first_rows_cutoff, order_buckets
 
 CURVE_COLUMNS = ["n", "accuracy", "kappa", "precision", "recall", "f_score", "label"]
 
@@ -74,16 +74,16 @@ def featurize(
     return Features(inst, tc, vocab, len(labels))
 
 
-def prequential_curve(feats: Features, width: int | None = None) -> DataFrame:
+def prequential_curve(feats: Features, buckets: Buckets | None = None) -> DataFrame:
     """Exact test-then-train naive Bayes and its learning curve: ``n, metrics..., label``.
 
-    The bucket width is fixed once from the rows, so the curve does not re-run the
+    The buckets are cut once from the rows, so the curve does not re-run the
     scoring just to size its buckets.
     """
-    width = bucket_width(feats.rows, "seq") if width is None else width
-    scored = bayes.prequential(feats.rows.select("seq", "label_id", "label"), feats.tc, feats.k, feats.vocab.size, width)
+    buckets = order_buckets(feats.rows, "seq") if buckets is None else buckets
+    scored = bayes.prequential(feats.rows.select("seq", "label_id", "label"), feats.tc, feats.k, feats.vocab.size, buckets)
     preds = scored.withColumn("k", F.lit(feats.k))
-    curve = metrics.learning_curve(preds, [], feats.k, width=width)
+    curve = metrics.learning_curve(preds, [], feats.k, buckets=buckets)
     return curve.select(*CURVE_COLUMNS)
 
 
@@ -93,7 +93,7 @@ def classify_corpus(
     warmup_size: int,
     words_to_keep: int = 200,
     stops: DataFrame | None = None,
-    width: int | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Test-then-train multinomial naive Bayes over labelled text; the learning curve."""
-    return prequential_curve(featurize(rows, labels, warmup_size, words_to_keep, stops), width)
+    return prequential_curve(featurize(rows, labels, warmup_size, words_to_keep, stops), buckets)

@@ -31,7 +31,7 @@ from mailsift.operators.features import (
     stop_words,
     term_counts,
 )
-from mailsift.operators.ordering import bucket_width, first_rows_cutoff, merge_sources as interleave, running_rank, seq_bucket
+from mailsift.operators.ordering import first_rows_cutoff, merge_sources as interleave, order_buckets, running_rank
 from mailsift.operators.wordcount import running_word_count as running_count, word_count
 from mailsift.plans.classify import Features, prequential_curve
 from mailsift.session import cut_lineage, scratch_path
@@ -222,10 +222,10 @@ def classify_mailboxes_bayes(spark: SparkSession, root: str, out: str | None = N
 def classify_mailboxes_bayes_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     """The learning curve of ``classify_mailboxes_bayes`` begun afresh each calendar quarter; the model goes on learning."""
     f = mail_features(spark, root)
-    width = bucket_width(f.rows, "seq")
-    scored = bayes.prequential(f.rows.select("seq", "label_id", "label"), f.tc, f.k, f.vocab.size, width)
+    buckets = order_buckets(f.rows, "seq")
+    scored = bayes.prequential(f.rows.select("seq", "label_id", "label"), f.tc, f.k, f.vocab.size, buckets)
     epochs = f.rows.select("seq", F.quarter(T.utc("landed_at")).alias("epoch"))
-    curve = metrics.learning_curve(scored.join(epochs, "seq").withColumn("k", F.lit(f.k)), ["epoch"], f.k, width=width)
+    curve = metrics.learning_curve(scored.join(epochs, "seq").withColumn("k", F.lit(f.k)), ["epoch"], f.k, buckets=buckets)
     return curve.select("epoch", "n", "seq", *metrics.METRIC_COLUMNS, "label")
 
 
@@ -328,8 +328,8 @@ def reset_on_epoch(spark: SparkSession, root: str) -> DataFrame:
         "seq", "label_id", F.quarter(T.utc("landed_at")).alias("epoch"), T.tokenize(T.strip_headers(decode_utf8("content"))).alias("tokens")
     )
     rows = drop_stops(rows, "tokens", stop_words(spark, root), ["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
-    width = bucket_width(rows, "seq")
-    ranked = running_rank(rows, ["epoch"], ["seq"], seq_bucket("seq", width), "__rank")
+    buckets = order_buckets(rows, "seq")
+    ranked = running_rank(rows, ["epoch"], ["seq"], buckets.of("seq"), "__rank")
     rows = ranked.withColumn("is_warmup", F.col("__rank") < WARMUP_PER_LABEL * k).drop("__rank")
     vocab = fit_vocabularies(rows.where("is_warmup"), ["epoch"], "tokens", WORDS_TO_KEEP).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = vocab.groupBy("epoch").agg(F.count(F.lit(1)).alias("vsize"))
@@ -338,7 +338,7 @@ def reset_on_epoch(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("x")
     )
     inst = rows.select("seq", "label_id", "epoch").join(sizes, "epoch", "left").fillna(0, ["vsize"])
-    scored = bayes.prequential(inst, tc, k, "vsize", width, keys=("epoch",))
+    scored = bayes.prequential(inst, tc, k, "vsize", buckets, keys=("epoch",))
     return scored.select("seq", F.col("epoch").cast("int"), "votes", "pred_id")
 
 

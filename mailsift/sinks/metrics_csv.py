@@ -39,7 +39,7 @@ def write_metrics_csv(curve: DataFrame, out: str) -> None:
     index.write.mode("append").parquet(f"{out}/{INDEX}")
     (
         keyed.select(*cols, F.col("__key").alias("run_name"), "learner")
-        .repartition("run_name", "learner")
+        .repartitionByRange("run_name", "learner", "n")  # a long curve goes to several tasks
         .sortWithinPartitions("run_name", "learner", "n")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

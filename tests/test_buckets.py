@@ -1,10 +1,10 @@
-"""Running sums give the same answers whatever the bucket width (many small buckets here)."""
+"""Running sums give the same answers wherever the order is cut."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailsift.operators import metrics, wordcount
-from mailsift.operators.ordering import running_sums, seq_bucket
+from mailsift.operators.ordering import BUCKETS, Buckets, order_buckets, running_rank, running_sums
 from mailsift.plans import classify, mail, runs
 from mailsift.reference_sql import reference_sql
 from tests import reference_models as M
@@ -16,7 +16,7 @@ def test_running_sums_with_null_keys(spark, width):
     # Made-up rows: a NULL key, gaps in the order and repeated keys.
     data = [(None, 3, 1.0), (None, 1, 2.0), ("a", 5, 1.0), ("a", 9, 4.0), ("a", 2, 0.5), ("b", 4, 1.0), (None, 20, 3.0)]
     df = spark.createDataFrame(data, "k string, s long, v double")
-    out = running_sums(df, ["k"], ["s"], seq_bucket("s", width), {"tot": F.col("v")}, inclusive=False)
+    out = running_sums(df, ["k"], ["s"], Buckets(range(0, 30, width)).of("s"), {"tot": F.col("v")}, inclusive=False)
     exp = []
     for k, s, v in data:
         exp.append((k, s, v, sum(v2 for k2, s2, v2 in data if k2 == k and s2 < s)))
@@ -34,31 +34,43 @@ def test_bayes_curve_in_many_buckets(spark, odd):
         nb.learn(x, r["label_id"])
     exp = [c + (r["label"],) for c, r in zip(M.curve(preds, len(labels)), rows)]
     f = mail.mail_features(spark, odd)
-    assert_same_rows(classify.prequential_curve(f, width=37), exp)
+    assert_same_rows(classify.prequential_curve(f, buckets=Buckets(range(36, 5000, 37))), exp)
 
 
 def test_learning_curve_in_many_buckets(spark, odd):
     preds = runs.predictions(spark, odd)
     kmax = runs.max_classes(runs.experiments(spark, odd))
-    curve = metrics.learning_curve(preds, ["experiment_id"], kmax, width=13)
+    curve = metrics.learning_curve(preds, ["experiment_id"], kmax, buckets=Buckets(range(12, 5000, 13)))
     assert_same_as_sql(curve.select("experiment_id", "n", *metrics.METRIC_COLUMNS, "label"), odd, reference_sql("learning_curve"))
 
 
 def test_running_word_count_in_many_buckets(spark, odd):
     words = mail.split_words(spark, odd)
-    fine = wordcount.running_word_count(words, width=10**15)
+    fine = wordcount.running_word_count(words, buckets=Buckets([10**15 * i for i in range(1, 100)]))
     assert_same_rows(fine, [tuple(r) for r in mail.running_word_count(spark, odd).collect()])
 
 
-def test_quantile_buckets_split_a_burst(spark):
-    from mailsift.operators.ordering import running_rank, with_quantile_buckets
+def ranked_in_buckets(spark, rows):
+    """Largest bucket of (t, i) rows, after checking every row's rank."""
+    df = spark.createDataFrame(rows, "t long, i long")
+    bucket = order_buckets(df, "t", "i").of("t", "i")
+    ranked = running_rank(df, [], ["t", "i"], bucket, "r")
+    order = sorted(rows, key=lambda row: (row[0] is not None, row))
+    assert [tuple(r) for r in ranked.orderBy("r").collect()] == [(*row, n) for n, row in enumerate(order)]
+    return df.groupBy(bucket.alias("b")).count().agg(F.max("count")).first()[0]
 
-    # Made-up order values: a third of the rows crowd into one tiny range.
-    vals = [float(i) for i in range(200)] + [1000.0 + i * 1e-6 for i in range(100)]
-    df = spark.createDataFrame([(v,) for v in vals], "t double")
-    d, many = with_quantile_buckets(df, F.col("t"), "b", rows_per_bucket=30)
-    assert many
-    sizes = [r["count"] for r in d.groupBy("b").count().collect()]
-    assert max(sizes) <= 60
-    ranked = running_rank(d, [], ["t"], F.col("b"), "r")
-    assert sorted((r["t"], r["r"]) for r in ranked.collect()) == [(v, i) for i, v in enumerate(sorted(vals))]
+
+def test_rows_of_one_moment_are_split(spark):
+    # Made-up landings: most arrive at the same moment, a few before and after, one without a time.
+    rows = [(7, i * 3) for i in range(6000)] + [(i, -i) for i in range(7)] + [(100 + i, i) for i in range(900)] + [(None, 5)]
+    assert ranked_in_buckets(spark, rows) < 4 * len(rows) / BUCKETS
+    assert ranked_in_buckets(spark, [(7, i) for i in range(5000)]) < 4 * 5000 / BUCKETS
+
+
+def test_a_far_off_value_does_not_crowd_the_others(spark):
+    assert ranked_in_buckets(spark, [(i, 0) for i in range(5000)] + [(10**15, 0)]) < 4 * 5000 / BUCKETS
+
+
+def test_empty_and_tiny_tables(spark):
+    assert order_buckets(spark.createDataFrame([], "t long"), "t") == Buckets([])
+    assert ranked_in_buckets(spark, [(1, 1), (1, 2), (0, 9)]) <= 3

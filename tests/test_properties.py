@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from mailsift.operators import bayes, metrics
+from mailsift.operators.ordering import Buckets
 
 
 def made_up_rows(seed: int, n: int = 80, k: int = 3, v: int = 12):
@@ -20,10 +21,10 @@ def made_up_rows(seed: int, n: int = 80, k: int = 3, v: int = 12):
     return rows, tc
 
 
-def votes(spark, rows, tc, k=3, v=12, width=None):
+def votes(spark, rows, tc, k=3, v=12, buckets=None):
     r = spark.createDataFrame(rows, "seq long, label_id int")
     t = spark.createDataFrame(tc, "seq long, label_id int, term_id int, x long")
-    return {row["seq"]: row["votes"] for row in bayes.prequential(r, t, 3, v, width).collect()}
+    return {row["seq"]: row["votes"] for row in bayes.prequential(r, t, 3, v, buckets).collect()}
 
 
 def test_changing_a_label_changes_nothing_up_to_that_row(spark):
@@ -32,7 +33,7 @@ def test_changing_a_label_changes_nothing_up_to_that_row(spark):
     target = rows[40][0]
     flipped_rows = [(s, (y + 1) % 3 if s == target else y) for s, y in rows]
     flipped_tc = [(s, (y + 1) % 3 if s == target else y, t, x) for s, y, t, x in tc]
-    other = votes(spark, flipped_rows, flipped_tc, width=17)
+    other = votes(spark, flipped_rows, flipped_tc, buckets=Buckets(range(16, 5000, 17)))
     assert all(base[s] == other[s] for s, _ in rows if s <= target)
     assert any(base[s] != other[s] for s, _ in rows if s > target)
 
@@ -42,7 +43,7 @@ def test_last_curve_row_equals_totals(spark):
     r = spark.createDataFrame(rows, "seq long, label_id int")
     t = spark.createDataFrame(tc, "seq long, label_id int, term_id int, x long")
     preds = bayes.prequential(r, t, 3, 12).withColumn("k", F.lit(3)).withColumn("label", F.lit("x"))
-    curve = metrics.learning_curve(preds, [], 3, width=11).orderBy(F.desc("n")).first()
+    curve = metrics.learning_curve(preds, [], 3, buckets=Buckets(range(10, 5000, 11))).orderBy(F.desc("n")).first()
     tot = metrics.totals(preds, [], 3).first()
     assert curve["n"] == tot["n"] == len(rows)
     for m in metrics.METRIC_COLUMNS:
