@@ -23,7 +23,8 @@ def anchors(text: Column, anchor_words: int = ANCHOR_WORDS) -> Column:
 
     A run of ``anchor_words`` words is an anchor if the pair of neighbouring words in it with the smallest hash is its first or
     its last one. That depends on nothing outside the run, so a passage has the same anchors in every text, and
-    equal values tell at which positions two texts match. A shorter text is one anchor; one without words has none.
+    equal values tell at which positions two texts match. A text in which no run qualifies is one anchor as a whole; one
+    without words has none.
     """
     pairs = anchor_words - 1
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
@@ -41,7 +42,7 @@ def anchors(text: Column, anchor_words: int = ANCHOR_WORDS) -> Column:
     def of_words(word: Column) -> Column:
         whole = F.struct(F.lit(0).alias("position"), F.xxhash64(F.array_join(word, " ")).bitwiseAND(F.lit(0xFFFFFFFF)).alias("value"))
         pair = F.transform(word, lambda w, i: F.xxhash64(w, F.get(word, i + 1)))
-        return F.when(F.size(word) >= anchor_words, _let(pair, of_pairs)).otherwise(F.when(F.size(word) > 0, F.array(whole)).otherwise(F.array_remove(F.array(whole), whole)))
+        return _let(_let(pair, of_pairs), lambda found: F.when((F.size(found) == 0) & (F.size(word) > 0), F.array(whole)).otherwise(found))
 
     return _let(words, of_words)
 

@@ -45,3 +45,10 @@ def test_empty_and_single(spark):
     one = spark.createDataFrame([(5, "a b c d e f g h")], "doc_id long, text string")
     assert [(r.edited, r.near_next) for r in fingerprints.fingerprint_edits(one).collect()] == [("a b c d a b c d"[:8] + "a b c d"[:7], 1.0)]
     assert fingerprints.fingerprint_edits(one.limit(0)).count() == 0
+
+
+def test_different_short_texts_are_unlike(spark):
+    texts = [" ".join(f"{i}-{n}{c}" for c in "abcdefg"[:n]) for i in range(40) for n in (5, 6, 7)]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.fingerprint(F.col("text")).alias("f"))
+    assert found.where("size(f) = 0").count() == 0
+    assert found.distinct().count() == len(texts)
