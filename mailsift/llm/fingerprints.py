@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 #: Words of an anchor. It consists of inner pairs of neighbouring words, one starting at each word but the last.
 ANCHOR_WORDS = 5
-#: Anchors that a fingerprint keeps: those with the smallest values, so equal passages keep the same ones.
-SKETCH = 64
+#: The bits of an anchor's value; its position stands above them.
+VALUE = 0xFFFFFFFF
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,14 +33,14 @@ def anchors(text: Column, anchor_words: int = ANCHOR_WORDS) -> Column:
         def chosen(first: Column, i: Column) -> Column:
             inside = [first, *(F.get(pair, i + k) for k in range(1, pairs))]
             least = F.least(*inside)
-            value = F.xxhash64(*inside[::2], *inside[-1:]).bitwiseAND(F.lit(0xFFFFFFFF))
+            value = F.xxhash64(*inside[::2], *inside[-1:]).bitwiseAND(F.lit(VALUE))
             edge = (i <= F.size(pair) - anchor_words) & ((first == least) | (inside[-1] == least))
             return F.when(edge, F.struct(i.alias("position"), value.alias("value")))
 
         return F.array_compact(F.transform(pair, chosen))
 
     def of_words(word: Column) -> Column:
-        whole = F.struct(F.lit(0).alias("position"), F.xxhash64(F.array_join(word, " ")).bitwiseAND(F.lit(0xFFFFFFFF)).alias("value"))
+        whole = F.struct(F.lit(0).alias("position"), F.xxhash64(F.array_join(word, " ")).bitwiseAND(F.lit(VALUE)).alias("value"))
         pair = F.transform(word, lambda w, i: F.xxhash64(w, F.get(word, i + 1)))
         return _let(_let(pair, of_pairs), lambda found: F.when((F.size(found) == 0) & (F.size(word) > 0), F.array(whole)).otherwise(found))
 
@@ -48,23 +48,32 @@ def anchors(text: Column, anchor_words: int = ANCHOR_WORDS) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The SKETCH smallest distinct anchor values of a text, ascending; equal texts have equal ones."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["value"])), 1, SKETCH)
+    """All anchors of a text in order, each a number: the position in the upper 32 bits, the value in the lower ones."""
+    return F.transform(anchors(text), lambda a: F.shiftleft(a["position"].cast("long"), 32).bitwiseOR(a["value"]))
+
+
+def _places(fingerprint: Column) -> Column:
+    """Each anchor's value together with the next one's and the distance to it, wherever in the text they stand."""
+    return F.transform(fingerprint, lambda a, i: F.xxhash64(a.bitwiseAND(F.lit(VALUE)), F.get(fingerprint, i + 1) - a))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors of two texts, from their fingerprints: exact for short texts, else an estimate.
+    """Share of common anchors of two texts, from their fingerprints.
 
+    An anchor is common if both texts have it with the same next anchor at the same distance; repeated ones count once.
     0 without common anchors, 1 for equal fingerprints, empty ones included.
     """
-    joint = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(joint, F.array_intersect(a, b)))
-    return F.when(F.size(joint) > 0, common / F.size(joint)).otherwise(1.0)
+
+    def of_places(places: Column) -> Column:
+        common, either = F.size(F.array_intersect(places["a"], places["b"])), F.size(F.array_union(places["a"], places["b"]))
+        return F.when(either > 0, common / either).otherwise(1.0)
+
+    return _let(F.struct(_places(a).alias("a"), _places(b).alias("b")), of_places)
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda v: F.lower(F.lpad(F.hex(v), 8, "0"))), "")
+    """Sixteen hexadecimal digits for each anchor: eight of its position, eight of its value."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda a: F.lpad(F.hex(a), 16, "0")), ""))
 
 
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -101,10 +110,11 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     near_next (likeness to the next document). NULL texts count as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64("text").alias("text_hash"), fingerprint(text).alias("fingerprint"))
+    rows = docs.select("doc_id", text.alias("text"), F.xxhash64("text").alias("text_hash"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    out = with_next(rows, ["text", "fingerprint"]).select("*", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"))
-    out = out.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
+    out = with_next(rows, ["text"]).select("*", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"))
+    # Made anew for the next text: all anchors of a text take more room than the text, and would have to be shuffled with it.
+    out = out.withColumns({f"{name}fingerprint": fingerprint(F.col(of)) for name, of in (("", "text"), ("edited_", "edited"), ("next_", "next_text"))})
     near = [likeness(F.col("fingerprint"), F.col(other)).alias(name) for other, name in (("edited_fingerprint", "near_edited"), ("next_fingerprint", "near_next"))]
     return out.select("doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", *near)

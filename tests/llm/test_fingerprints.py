@@ -47,6 +47,19 @@ def test_empty_and_single(spark):
     assert fingerprints.fingerprint_edits(one.limit(0)).count() == 0
 
 
+def test_a_passage_shared_by_long_texts_is_found_at_any_place(spark):
+    rng = random.Random(3)
+    words = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    passage = words(50)
+    texts = [" ".join(words(before) + passage + words(4950 - before)) for before in (700, 3100)]
+    moved = " ".join(w for at in range(0, 50, 5) for w in passage[45 - at : 50 - at])
+    frame = spark.createDataFrame([(*texts, " ".join(passage), moved)], "a string, b string, c string, d string")
+    prints = frame.select(*[fingerprints.fingerprint(F.col(c)).alias(c) for c in "abcd"])
+    near = prints.select(F.size("a").alias("n"), *[fingerprints.likeness(F.col(x), F.col(y)).alias(x + y) for x, y in ("aa", "ab", "cd")]).first()
+    assert near.n > 1500 and near.aa == 1 and 0.001 < near.ab < 0.02
+    assert near.cd == 0  # the same runs of words in another order
+
+
 def test_different_short_texts_are_unlike(spark):
     texts = [" ".join(f"{i}-{n}{c}" for c in "abcdefg"[:n]) for i in range(40) for n in (5, 6, 7)]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.fingerprint(F.col("text")).alias("f"))
