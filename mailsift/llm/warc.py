@@ -18,17 +18,18 @@ CHUNK_BYTES = 64 << 10
 #: Smaller payloads are always stored; a reference would save nothing.
 MIN_REVISIT_BYTES = 100
 
-_VERSION = "WARC/1.1\r\n"
+_NAME = "WARC/1.1"
+_VERSION = f"{_NAME}\r\n"
 _END = "\r\n\r\n"
 
 
 def _chunks(payload: Column, chunk_bytes: int) -> Column:
-    """Array of binary parts of a string. Also cut within each ``WARC/1.1`` line, so that it never stands in a record."""
+    """Array of binary parts of a string. Also cut within each ``WARC/1.1``, so that it never stands in a record, nor before its end."""
     size = lambda part: F.greatest(F.octet_length(part), F.lit(1))
     cut = lambda part: F.transform(
         F.sequence(F.lit(1), size(part), F.lit(chunk_bytes)), lambda at: F.substring(part.cast("binary"), at.cast("int"), F.lit(chunk_bytes))
     )
-    apart = F.when(F.contains(payload, F.lit(_VERSION)), F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)", -1)).otherwise(F.array(payload))
+    apart = F.when(F.contains(payload, F.lit(_NAME)), F.split(payload, r"(?<=WARC/)(?=1\.1)", -1)).otherwise(F.array(payload))
     return F.flatten(F.transform(apart, cut))
 
 
@@ -54,7 +55,7 @@ def records(pages: DataFrame) -> DataFrame:
 def write_archive(pages: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> None:
     """Write a record for every row of ``pages`` into new gzip files in ``folder``."""
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
-    line = lambda value: F.regexp_replace(F.coalesce(value, F.lit("")), r"[\r\n]+", "%0A")
+    line = lambda value: F.regexp_replace(F.regexp_replace(F.coalesce(value, F.lit("")), r"[\r\n]+", "%0A"), r"WARC/1\.1\z", "WARC/1%2E1")
     named = records(pages).withColumn("record", F.concat_ws(":", F.lit("<urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.monotonically_increasing_id()))
     parts = F.when(F.col("refers_to").isNull(), _chunks(F.col("payload"), chunk_bytes)).otherwise(F.array(F.lit(b"")))
     rows = named.withColumn("parts", parts).select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("part", "data")).drop("parts", "payload")

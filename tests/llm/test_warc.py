@@ -18,6 +18,9 @@ PAGES = [
     (10, "u", LONG),
     (11, "u", LONG + "!"),
     (12, "u", "WARC/1.1\r\nWARC-Type: response\r\n\r\nWARC/WARC/1.1\r\n"),
+    (13, "u", "a page on WARC/1.1"),
+    (14, "http://e/WARC/1.1", "x"),
+    (15, "u", "y" * (warc.CHUNK_BYTES - 8) + "WARC/1.1 at the end of a chunk"),
     (3, "http://b/", "x" * 100),
     (11, "u", LONG + "!"),
     (None, "u", LONG),
