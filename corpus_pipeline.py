@@ -29,8 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packing.pack(packing.cut_documents(docs))
+    """Every piece of every document with its token ids, and where it lies in the training sequences."""
+    return packing.pack(packing.cut_documents(docs, with_ids=True))
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """The corpus pipeline over odd rows, stage by stage."""
 
 import corpus_pipeline
+from mailsift.llm import packing
 
 
 def test_every_stage_keeps_the_columns_and_the_last_packs_all(spark, odd):
@@ -14,3 +15,5 @@ def test_every_stage_keeps_the_columns_and_the_last_packs_all(spark, odd):
     assert docs.count() > good > distinct == clean > 0
     packed = corpus_pipeline.run(spark, odd)
     assert packed.where("start = 0").count() == counts[-1]
+    made = packing.sequences(packed)
+    assert made.where("length(ids) = 4 * length").count() == made.count() == packed.select("sequence_id").distinct().count()
