@@ -14,7 +14,7 @@ from mailsift.llm.linear_model import OrdinalModel, SparseRows, fit_ordinal, sig
 from mailsift.llm.text_features import ngrams
 
 #: Labelled documents that a model is fitted on at most, those with the smallest hash of their id.
-MAX_SAMPLE = 5_000
+MAX_SAMPLE = 6_000
 #: An n-gram in fewer sampled documents than this gets no weight.
 MIN_DOCUMENTS = 4
 
