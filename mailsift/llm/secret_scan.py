@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,8 @@ MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 RULES = BASE_RULES + MORE_RULES
+#: Positions that are summed in one go.
+BLOCK = 256
 
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
@@ -61,19 +64,39 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return every.groupBy("text_hash").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body's own functions use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running total by ``join`` of an array of integers from 0 up, in blocks, as every step copies what its block has so far."""
+
+    def scan(items: Column, start: Column) -> Column:
+        return F.aggregate(items, F.array(start), lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    def in_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda items: F.aggregate(items, F.lit(0), join))
+        return _let(scan(totals, F.lit(0)), lambda before: F.flatten(F.transform(blocks, lambda items, i: F.slice(scan(items, before[i]), 2, BLOCK))))
+
+    cut = lambda v: F.transform(F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(v, at, BLOCK))
+    return _let(_let(values, cut), in_blocks)
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Array of (start, rank, end, kind) of one rule's matches, in code points."""
-    pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group)))
-    nothing = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)")
+    sizes = lambda group: F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)), F.length)
+
+    def located(found: Column) -> Column:
+        steps = F.zip_with(F.transform(F.split(text, rule.pattern, -1), F.length), found, lambda between, match: between + F.coalesce(match, F.lit(0)))
+        ends = _running(steps, lambda a, b: a + b)  # the last one is the text's own
+        return F.arrays_zip(found.alias("found"), (sizes(rule.group) if rule.group else found).alias("checked"), ends.alias("end"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["0"])
-        end = start + F.coalesce(F.length(part["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.length(part["2"]) >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def span(part: Column) -> Column:
+        start = (part["end"] - part["found"]).alias("start")
+        return F.struct(start, F.lit(rank).alias("rank"), part["end"].alias("end"), F.lit(rule.kind).alias("kind"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
+    return F.transform(F.filter(_let(sizes(0), located), lambda part: part["checked"] >= rule.least), span)
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -103,14 +126,18 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     text = F.col("row.text")
 
-    def replace(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(between, F.concat(F.lit("["), span["kind"], F.lit("]")))))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.coalesce(parts, state["parts"]).alias("parts"))
+    def kept_parts(points: Column) -> Column:
+        part = lambda start, end: F.decode(F.substring(points, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+        def join(reached: Column) -> Column:
+            before = lambda i: F.when(i > 0, reached[i - 1]).otherwise(0)
+            replaced = lambda s, i: F.when(s["start"] >= before(i), F.concat(part(before(i), s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+            return F.concat(F.array_join(F.transform("spans", replaced), ""), part(F.element_at(reached, -1), F.length(text)))
+
+        return _let(_running(F.col("spans.end"), lambda a, b: F.greatest(a, b)), join)
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    cleaned = F.when(F.size("spans") > 0, F.aggregate("spans", start, replace, rest)).otherwise(text)
+    # Four bytes for each code point, so that every part is found at once.
+    cleaned = F.when(F.size("spans") > 0, _let(F.encode(text, "UTF-32"), kept_parts)).otherwise(text)
     out = scan(docs, rules).select("row", "spans", cleaned.alias("cleaned"))
     length = F.when(F.size("spans") > 0, F.length("cleaned")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None
     new = {"text": F.col("cleaned"), "n_chars": length}
