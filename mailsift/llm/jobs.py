@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import fingerprints, mixing, packing, quality, secret_scan, simhash, substrings, warc
+from mailsift.llm import fingerprints, mixing, packing, pivot_search, quality, secret_scan, simhash, substrings, warc, whitening
 from mailsift.session import scratch_path
 
 
@@ -63,3 +63,13 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has too, as a digest."""
     rows = substrings.remove_repeats(_table(spark, root, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return pivot_search.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its table's eight leading principal components, each with variance 1."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
