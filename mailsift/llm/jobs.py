@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import fingerprints, mixing, packing, pivot_search, quality, secret_scan, simhash, substrings, warc, whitening
+from mailsift.llm import collocations, fingerprints, mixing, packing, pivot_search, quality, secret_scan, simhash, substrings, warc, whitening
 from mailsift.session import scratch_path
 
 
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding on its table's eight leading principal components, each with variance 1."""
     return whitening.whiten(_table(spark, root, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most often for how often they stand at all."""
+    return collocations.collocations(_table(spark, root, "documents"))
