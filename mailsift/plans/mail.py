@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as T
@@ -278,25 +278,40 @@ def prequential_perceptron(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-def perceptron_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Each month's mail scored by a perceptron that has learnt from the months before, for every perceptron experiment.
+def month_of(batch: Column) -> Column:
+    """First day of a month counted from year 0."""
+    return F.make_date(F.floor(batch / 12).cast("int"), (batch % 12 + 1).cast("int"), F.lit(1))
 
-    The experiments learn side by side; the months are those of UTC.
+
+def perceptron_months(spark: SparkSession, root: str) -> tuple[DataFrame | None, list[tuple[Row, int, int]]]:
+    """Mail vectors of every perceptron experiment by UTC month, written once, and the experiments with their classes and terms.
+
+    A row has ``run``, ``batch`` (the month's number), ``month`` and the fields of ``minibatch.pack``.
     """
-    parts, shapes, online = [], {}, {}
+    parts, runs = [], []
     for e in read_table(spark, root, "experiments").where(F.col("learner") == "perceptron").orderBy("experiment_id").collect():
         f = mail_features(spark, root, e["words_to_keep"], list(e["labels"]), e["warmup_per_label"])
-        run = e["experiment_id"]
-        shapes[run], online[run] = (f.k, f.vocab.size), e["online"]
         landed = T.utc("landed_at")
         rows = f.rows.select("seq", "label_id", "is_warmup", (F.year(landed) * 12 + F.month(landed) - 1).cast("long").alias("batch"))
-        month = F.make_date(F.floor(F.col("batch") / 12).cast("int"), (F.col("batch") % 12 + 1).cast("int"), F.lit(1))
-        parts.append(minibatch.pack(rows, f.tc, unit_length=True).select(F.lit(run).cast("long").alias("run"), month.alias("month"), "seq", "label_id", "is_warmup", "idx", "val"))
+        run = F.lit(e["experiment_id"]).cast("long").alias("run")
+        parts.append(minibatch.pack(rows, f.tc, unit_length=True).select(run, "batch", month_of(F.col("batch")).alias("month"), "seq", "label_id", "is_warmup", "idx", "val"))
+        runs.append((e, f.k, f.vocab.size))
     if not parts:
-        return spark.createDataFrame([], "experiment_id long, seq long, month date, label_id int, votes array<double>, pred_id int")
+        return None, runs
     path = scratch_path(spark, "perceptron-months")
     reduce(DataFrame.unionByName, parts).repartitionByRange("month", "seq").write.partitionBy("month").parquet(path)
-    rows = spark.read.schema(parts[0].schema).parquet(path)
+    return spark.read.schema(parts[0].schema).parquet(path), runs
+
+
+def perceptron_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's mail scored by a perceptron that has learnt from the months before, for every perceptron experiment.
+
+    The experiments learn side by side; the months are those of UTC.
+    """
+    rows, runs = perceptron_months(spark, root)
+    if rows is None:
+        return spark.createDataFrame([], "experiment_id long, seq long, month date, label_id int, votes array<double>, pred_id int")
+    shapes, online = {e["experiment_id"]: (k, v) for e, k, v in runs}, {e["experiment_id"]: e["online"] for e, _, _ in runs}
     return minibatch.monthly_perceptron(rows, shapes, online).withColumnRenamed("run", "experiment_id")
 
 
