@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.session import cut_lineage
+from mailsift.session import scratch_path
 
 WINDOW = 4096
 END_ID = 2
@@ -22,6 +22,8 @@ TOKENIZER = "word_bpe_49k.json"
 GROUP_PIECES = 100_000
 #: Different words whose token ids a task remembers.
 CACHED_WORDS = 1_000_000
+#: Token ids that a task holds before it hands them on.
+FRAME_BYTES = 4 << 20
 
 
 class WordTokenizer:
@@ -123,16 +125,23 @@ def cut_documents(docs: DataFrame, tokenizer_file: str | None = None, window: in
     definition = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).read_text(encoding="utf-8")
     columns = ["doc_id", "text_hash", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "string"})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(definition)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text_hash, ids in zip(batch.doc_id, batch.text_hash, tokenizer.encode(list(batch.text)), strict=True):
                 ids += END_ID.to_bytes(4, "little")
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
                     rows.append((doc_id, text_hash, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *[piece] * with_ids))
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "string"})
+                    held += len(piece) * with_ids
+                    if held > FRAME_BYTES:
+                        yield frame(rows)
+                        rows, held = [], 0
+            yield frame(rows)
 
     source = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     schema = "doc_id string, text_hash long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
@@ -142,13 +151,15 @@ def cut_documents(docs: DataFrame, tokenizer_file: str | None = None, window: in
 def pack(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` of ``cut_documents`` with sequence_id and offset: where each one lies, without gaps from 0.
 
-    Pieces are dealt at random to groups of bounded size, each packed on its own by best-fit decreasing; ids of
-    sequences are unique over all groups.
+    Pieces are numbered and written once. Without their token ids they are dealt at random to groups of bounded size, each packed
+    on its own by best-fit decreasing; the ids are joined back by number. Ids of sequences are unique over all groups.
     """
-    pieces = cut_lineage(pieces)
-    groups = -(-pieces.count() // group_pieces) or 1
-    columns = pieces.columns
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
+    spark, folder = pieces.sparkSession, scratch_path(pieces.sparkSession, "pieces")
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(folder)
+    written = spark.read.parquet(folder)
+    thin = written.drop("ids")
+    groups = -(-thin.count() // group_pieces) or 1
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in thin.schema) + ", sequence_id long, offset long"
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 40
@@ -165,8 +176,11 @@ def pack(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GROUP_PIEC
             rest = [start, *(next(places) for _ in range(len(batch) - 1))]
             yield batch.assign(sequence_id=[first + n for n, _ in rest], offset=[at for _, at in rest])
 
-    dealt = pieces.repartition(groups, F.xxhash64("doc_id", "text_hash", "start"))
-    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "text_hash", "start").select(columns).mapInPandas(place, schema)
+    dealt = thin.repartition(groups, F.xxhash64("piece")).sortWithinPartitions(F.desc("length"), "piece")
+    placed = dealt.mapInPandas(place, schema)
+    if "ids" in pieces.columns:
+        placed = placed.join(written.select("piece", "ids"), "piece")
+    return placed.select(*pieces.columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
