@@ -23,7 +23,7 @@ MAX_WORDS = 4
 #: Words whose numbers, and phrases whose trie, are sent to all tasks at once; more take more passes.
 SHARD = 500_000
 #: Words of texts that are counted together.
-PLACES = 1 << 20
+PLACES = 1 << 18
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _STOPS = ".,;:!?\n\x0b\x0c\r"
@@ -73,8 +73,11 @@ def encode(texts: DataFrame, words: DataFrame) -> DataFrame:
     return rows.select("numbers")
 
 
-def _longer(corpus: DataFrame, phrases: np.ndarray) -> DataFrame:
-    """(words, f): how often each of ``phrases`` occurs with any next numbered word."""
+def _longer(corpus: DataFrame, phrases: np.ndarray, complete: bool) -> DataFrame:
+    """(words, f): how often each of ``phrases`` occurs with any next numbered word.
+
+    If these are ``complete``, all frequent phrases of their length, the words after the first must be one of them, too.
+    """
     length = phrases.shape[1] + 1
     trie = corpus.sparkSession.sparkContext.broadcast((PhraseTrie(phrases), phrases))
     names = [f"w{i}" for i in range(length)]
@@ -86,8 +89,9 @@ def _longer(corpus: DataFrame, phrases: np.ndarray) -> DataFrame:
             texts = np.split(batch.numbers.to_numpy(), np.flatnonzero(np.diff(ends // PLACES)) + 1) if len(ends) else []
             for part in texts:
                 words = np.frombuffer(b"\0\0\0\0".join(part), "<i4").astype(np.int64)
-                state, following = known.find(words)[:-1], words[length - 1 :]
-                met = (state > 0) & (following > 0)
+                accepted, following = known.find(words), words[length - 1 :]
+                state = accepted[:-1]
+                met = (state > 0) & (accepted[1:] > 0 if complete else following > 0)
                 candidates, at = np.unique(state[met] << 32 | following[met], return_inverse=True)
                 first = rows[(candidates >> 32) - 1]
                 yield pd.DataFrame(np.column_stack([first, candidates & 0xFFFFFFFF]), columns=names).assign(f=np.bincount(at, minlength=len(candidates)))
@@ -105,7 +109,7 @@ def frequent_phrases(corpus: DataFrame, words: DataFrame, least: int, max_words:
         shards = -(-shorter.count() // SHARD)
         for shard in range(shards):
             rows = shorter.where(F.pmod(F.xxhash64("words"), F.lit(shards)) == shard).select(*[F.col("words")[i].alias(f"w{i}") for i in range(length)])
-            _longer(corpus, rows.toPandas().to_numpy(np.int64)).where(F.col("f") >= least).write.mode("append").parquet(f"{folder}/length={length + 1}")
+            _longer(corpus, rows.toPandas().to_numpy(np.int64), shards == 1).where(F.col("f") >= least).write.mode("append").parquet(f"{folder}/length={length + 1}")
         if not shards:
             break
     return spark.read.parquet(folder).select("words", "f")
