@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from mailsift.llm.bitmaps import collect_bits, has_bits
 from mailsift.session import cut_lineage
 
-#: A cascade that would be larger isn't built; the list is joined instead.
+#: Largest first level of a cascade. A longer list is dealt to several cascades, each for a part of all keys.
 MAX_BYTES = 64 << 20
 
 
@@ -66,7 +67,7 @@ def _depth(first: np.ndarray, second: np.ndarray, levels: list[Level]) -> np.nda
 
 
 def _hashes(key: Column) -> list[Column]:
-    return [F.xxhash64(key), F.xxhash64(key, F.lit(1))]
+    return [F.xxhash64(key), F.xxhash64(F.lit(1), key)]  # the second starts from another state, so equal first ones differ in it
 
 
 class Cascade(NamedTuple):
@@ -85,8 +86,8 @@ class Cascade(NamedTuple):
         return listed(*_hashes(key))
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame, max_bytes: int = MAX_BYTES) -> Cascade | None:
-    """Cascade over all values of ``key`` in both tables; None if its first level would exceed ``max_bytes``.
+def build_cascades(universe: DataFrame, listed: DataFrame, max_bytes: int = MAX_BYTES) -> list[Cascade]:
+    """Cascades over all values of ``key`` in both tables; ``part_of`` tells a key's place in the list.
 
     NULL keys are ignored; repeated ones count once. Level by level, the keys still claimed wrongly are set as bits
     on the executors, and only the finished bits reach the driver.
@@ -95,14 +96,30 @@ def build_cascade(universe: DataFrame, listed: DataFrame, max_bytes: int = MAX_B
     keys = both.groupBy(*[h.alias(n) for h, n in zip(_hashes(F.col("key")), ("first", "second"), strict=True)]).agg(F.max("listed").alias("listed"))
     keys = cut_lineage(keys)
     total, wanted = keys.agg(F.count("*"), F.count_if("listed")).first()
-    share = min(0.5, math.sqrt(2) * wanted / max(1, total - wanted))  # of the others that level 0 may claim
-    levels: list[Level] = []
+    parts = max(1, math.ceil(_level_size(wanted, _first_share(total, wanted))[0] / (8 * max_bytes)))
+    return [_build(keys.where(F.pmod("second", F.lit(parts)) == part)) for part in range(parts)]
+
+
+def part_of(key: Column, parts: int) -> Column:
+    return F.pmod(_hashes(key)[1], F.lit(parts))
+
+
+def _first_share(total: int, wanted: int) -> float:
+    """Share of the keys that aren't listed which the first level may claim."""
+    return min(0.5, math.sqrt(2) * wanted / max(1, total - wanted))
+
+
+def _level_size(wanted: int, share: float) -> tuple[int, int]:
+    """Bits and hashes of a level that holds ``wanted`` keys and claims ``share`` of the others."""
+    hashes = max(1, round(-math.log2(share))) if wanted else 1
+    return max(64, math.ceil(wanted * hashes / math.log(2))), hashes
+
+
+def _build(keys: DataFrame) -> Cascade:
+    total, wanted = keys.agg(F.count("*"), F.count_if("listed")).first()
+    share, levels = _first_share(total, wanted), []
     while wanted:
-        hashes = max(1, round(-math.log2(share)))
-        size = max(64, math.ceil(wanted * hashes / math.log(2)))
-        if size > 8 * max_bytes:
-            return None
-        levels = [*levels, _fill(keys, levels, size, hashes)]
+        levels = [*levels, _fill(keys, levels, *_level_size(wanted, share))]
         wanted, share = _claimed(keys, levels).count(), 0.5
         if len(levels) > 200:
             raise ValueError("keys can't be told apart by their hashes")
@@ -137,10 +154,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, max_bytes
     """
     host, path = address(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("key", F.concat("host", "path"))
-    cascade = build_cascade(parts, listed, max_bytes)
-    if cascade:
-        judged = parts.withColumn("is_listed", cascade.has(F.col("key")))
-    else:
-        judged = parts.join(listed.select("key", F.lit(True).alias("is_listed")).distinct(), "key", "left")
+    cascades = build_cascades(parts, listed, max_bytes)
+    of_part = lambda i: parts.where(part_of(F.col("key"), len(cascades)) == i) if len(cascades) > 1 else parts
+    judged = reduce(DataFrame.union, [of_part(i).withColumn("is_listed", cascade.has(F.col("key"))) for i, cascade in enumerate(cascades)])
     rule, said = (matching_rule(F.col("host"), F.col("path"), rules, value) for value in ("site", "verdict"))
     return judged.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(said, F.when(F.col("is_listed"), "block").otherwise("allow")).alias("verdict"))
