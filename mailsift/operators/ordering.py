@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import first_segment
+from mailsift.session import cut_lineage
 
 # Rows per bucket that one task sorts for a running sum.
 DEFAULT_BUCKET_ROWS = 1 << 17
@@ -76,6 +77,17 @@ def with_quantile_buckets(df: DataFrame, order: Column, name: str = "__qbucket",
     return out.drop("__qorder"), True
 
 
+def with_range_buckets(df: DataFrame, order: Sequence[str], name: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, bool]:
+    """As ``with_quantile_buckets``, for an order by several columns: rows that tie in the first are split by the next.
+
+    Spark samples the whole sort key to cut the ranges. Rows are written with their bucket, so give it narrow ones.
+    """
+    buckets = math.ceil(df.count() / max(1, rows_per_bucket))
+    if buckets <= 1:
+        return df.withColumn(name, F.lit(0)), False
+    return cut_lineage(df.repartitionByRange(buckets, *order).withColumn(name, F.spark_partition_id())), True
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -133,7 +145,7 @@ def running_rank(
     return running_sums(df, keys, order, bucket, {name: F.lit(1).cast("long")}, inclusive=False)
 
 
-def merge_sources(files: DataFrame, labels: Sequence[str], label_col: str = "label") -> DataFrame:
+def merge_sources(files: DataFrame, labels: Sequence[str], label_col: str = "label", rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Interleave per-label sources in turn: ``seq = rank * K + label_id``.
 
     ``files`` holds one row per file with ``path``, ``landed_at`` and ``file_id``;
@@ -147,7 +159,7 @@ def merge_sources(files: DataFrame, labels: Sequence[str], label_col: str = "lab
         "label_id", (F.array_position(label_array, F.col(label_col)) - 1).cast("int")
     )
     d = d.where(F.col("label_id") >= 0)
-    d, many = with_quantile_buckets(d, F.col("landed_at").cast("double"), "__qb")
+    d, many = with_range_buckets(d, ["landed_at", "file_id"], "__qb", rows_per_bucket)
     ranked = running_rank(d, [label_col], ["landed_at", "file_id"], F.col("__qb") if many else None, "__rank")
     return ranked.withColumn("seq", (F.col("__rank") * F.lit(k) + F.col("label_id")).cast("long")).drop("__rank", "__qb")
 

@@ -62,3 +62,19 @@ def test_quantile_buckets_split_a_burst(spark):
     assert max(sizes) <= 60
     ranked = running_rank(d, [], ["t"], F.col("b"), "r")
     assert sorted((r["t"], r["r"]) for r in ranked.collect()) == [(v, i) for i, v in enumerate(sorted(vals))]
+
+
+def test_sources_that_landed_at_once_are_merged_in_even_buckets(spark):
+    from mailsift.operators.ordering import merge_sources, with_range_buckets
+
+    # Made-up bulk import: all files but one have the same landing time.
+    files = [(f"{'ab'[i % 3 == 0]}/{i}", 5 if i else 9, (i * 37) % 300) for i in range(300)]
+    df = spark.createDataFrame(files, "path string, landed_at long, file_id long")
+    bucketed, many = with_range_buckets(df, ["landed_at", "file_id"], "b", rows_per_bucket=30)
+    sizes = [r["count"] for r in bucketed.groupBy("b").count().collect()]
+    assert many and len(sizes) >= 9 and max(sizes) <= 60
+    expected = []
+    for label_id, label in enumerate("ab"):
+        of_label = sorted((landed, file_id, path) for path, landed, file_id in files if path.startswith(label))
+        expected += [(path, 2 * rank + label_id) for rank, (_, _, path) in enumerate(of_label)]
+    assert_same_rows(merge_sources(df, ["a", "b"], rows_per_bucket=30).select("path", "seq"), expected)
