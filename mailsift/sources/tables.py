@@ -110,12 +110,15 @@ EVENTS = T.StructType(
     ]
 )
 
+VOTE_LOG_FILES = T.StructType([T.StructField("file_no", T.LongType()), T.StructField("experiment_id", T.LongType()), T.StructField("seq", T.LongType())])
+
 SCHEMAS = {
     "mail_files": MAIL_FILES,
     "mailboxes": MAILBOXES,
     "stop_words": STOP_WORDS,
     "experiments": EXPERIMENTS,
     "vote_log": VOTE_LOG,
+    "vote_log_files": VOTE_LOG_FILES,
     "member_votes": MEMBER_VOTES,
     "ensemble_members": ENSEMBLE_MEMBERS,
     "documents": DOCUMENTS,
