@@ -52,7 +52,7 @@ class TextModel(NamedTuple):
 def fit_text_model(docs: DataFrame, grades: DataFrame, classes: int, features: Features, decay: float, max_sample: int = MAX_SAMPLE) -> TextModel:
     """Fit on ``docs`` (doc_id, text) with a row in ``grades`` (doc_id, grade: 0 to classes - 1).
 
-    Rows with a NULL id or a grade out of range are left out. Three quarters of the sample fit the weights, the
+    Rows with a NULL id or a grade out of range are left out; of rows with the same id one counts. Three quarters of the sample fit the weights, the
     last quarter calibrates the probabilities. Without labelled documents all grades are equally likely.
     """
     rank = F.xxhash64("doc_id")
@@ -64,8 +64,9 @@ def fit_text_model(docs: DataFrame, grades: DataFrame, classes: int, features: F
         return pd.DataFrame([(b.astype("<i4").tobytes(), v.astype("<f4").tobytes()) for b, v in features.of(list(texts))], columns=["buckets", "amounts"])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = texts.select("doc_id", "grade", counted("text").alias("row")).select("doc_id", "grade", "row.*").collect()
-    rows = sorted(rows, key=lambda r: (r.doc_id * 0x9E3779B97F4A7C15 % 2**64, r.buckets))[:max_sample]
+    found = texts.select("doc_id", "grade", counted("text").alias("row")).select("doc_id", F.struct("row.buckets", "row.amounts", "grade").alias("row"))
+    rows = found.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*").collect()
+    rows = sorted(rows, key=lambda r: r.doc_id * 0x9E3779B97F4A7C15 % 2**64)
     size = 1 << features.bits
     if not rows:
         return TextModel(features, OrdinalModel(np.zeros(size), np.zeros(classes - 1)), 0.0, -np.log(np.arange(classes - 1, 0, -1) / np.arange(1, classes)))
