@@ -11,6 +11,7 @@ Two row sets recur:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -229,6 +230,27 @@ def classify_mailboxes_bayes_by_quarter(spark: SparkSession, root: str) -> DataF
     return curve.select("epoch", "n", "seq", *metrics.METRIC_COLUMNS, "label")
 
 
+def tune_words_to_keep(spark: SparkSession, root: str, sizes: Sequence[int] = (50, 200, 1000, 5000)) -> DataFrame:
+    """Final metrics of the main Bayes job for several vocabulary sizes, to see how many words it needs.
+
+    Mail is read and counted once, for the largest vocabulary; the smaller ones are parts of it.
+    """
+    f = mail_features(spark, root, max(sizes))
+    by_count = f.vocab.terms.groupBy("n").agg(F.count("*").alias("terms")).orderBy(F.desc("n")).collect()
+    width = bucket_width(f.rows, "seq")
+    runs = []
+    for words in sizes:
+        kept = least = 0
+        for r in by_count:
+            if kept < words:
+                kept, least = kept + r["terms"], r["n"]
+        terms = f.vocab.terms.where(F.col("n") >= least).select("term_id")
+        scored = bayes.prequential(f.rows.select("seq", "label_id"), f.tc.join(terms, "term_id", "left_semi"), f.k, kept, width)
+        final = metrics.totals(scored.withColumn("k", F.lit(f.k)), [], f.k)
+        runs.append(final.select(F.lit(words).alias("words_to_keep"), F.lit(kept).cast("long").alias("vocabulary_size"), "n", *metrics.METRIC_COLUMNS))
+    return reduce(DataFrame.unionByName, runs)
+
+
 def nb_multinomial_train(spark: SparkSession, root: str) -> DataFrame:
     """Weighted multinomial naive Bayes sums over all mail vectors."""
     f = mail_features(spark, root)

@@ -38,6 +38,20 @@ def test_classify_mailboxes_bayes(spark, odd, model):
     assert_same_rows(mail.classify_mailboxes_bayes(spark, odd), exp)
 
 
+def test_tune_words_to_keep(spark, odd, model):
+    rows, labels, _, _ = model
+    expected = []
+    for words in (5, 50, 100000):
+        vocab = M.fit_vocab(rows, 15 * len(labels), words)
+        nb = M.Multinomial(len(labels), len(vocab))
+        preds = []
+        for r, x in zip(rows, M.vectors(rows, vocab)):
+            preds.append((M.argmax(nb.votes(x)), r["label_id"]))
+            nb.learn(x, r["label_id"])
+        expected.append((words, len(vocab), *M.curve(preds, len(labels))[-1]))
+    assert_same_rows(mail.tune_words_to_keep(spark, odd, (5, 50, 100000)), expected)
+
+
 def test_nb_multinomial_score_and_train(spark, odd, model):
     rows, labels, vocab, vecs = model
     b = 15 * len(labels)
