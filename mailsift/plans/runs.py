@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.votes import argmax, two_decimals, vote_at
 from mailsift.operators import ensemble, metrics
 from mailsift.sinks.metrics_csv import read_metrics_csv, write_metrics_csv as write_curves
-from mailsift.session import scratch_path
+from mailsift.session import cut_lineage, scratch_path
 from mailsift.sources.tables import read_table
 
 
@@ -150,7 +150,7 @@ def write_metrics_csv(spark: SparkSession, root: str, out: str | None = None) ->
     """Write each run's learning curve as CSV under its run name and learner; read it back."""
     out = out or scratch_path(spark, "metrics-csv")
     curve = run_curves(spark, root).join(experiments(spark, root).select("experiment_id", "run_name", "learner"), "experiment_id")
-    write_curves(curve.select("run_name", "learner", "n", *metrics.METRIC_COLUMNS), out)
+    write_curves(cut_lineage(curve.select("run_name", "learner", "n", *metrics.METRIC_COLUMNS)), out)
     return read_metrics_csv(spark, out)
 
 

@@ -1,8 +1,10 @@
 """Jobs that write and read files: mail tree round trip, ingest, upsert, CSV curves."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailsift.plans import documents, runs
+from mailsift.sinks.metrics_csv import read_metrics_csv, write_metrics_csv
 from mailsift.sources.tree import read_tree, write_tree
 from tests import reference_python as P
 from tests.compare import assert_same_rows
@@ -37,6 +39,26 @@ def test_write_metrics_csv_round_trip(spark, odd, tmp_path):
     assert header == "n,Accuracy,kappa,Precision,Recall,F score"
 
 
+def test_long_run_names_and_long_curves(spark, tmp_path):
+    # Made-up run names: brackets and signs that paths escape, and one far too long for a folder.
+    names = ["[a b][50%+c/d=é]", "[mailbox_ä]" * 40]
+    rows = [(name, "bayes", n, 0.5, 0.0, None, 1.0, None) for name in names for n in range(1, 5001)]
+    curve = spark.createDataFrame(rows, "run_name string, learner string, n long, accuracy double, kappa double, precision double, recall double, f_score double")
+    out = tmp_path / "run_name=x" / "csv"
+    with_several_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_metrics_csv(curve, str(out))
+        write_metrics_csv(curve.where(F.col("run_name") == names[0]), str(out))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_several_tasks)
+    assert_same_rows(read_metrics_csv(spark, str(out)), rows)
+    for folder in {f.parent for f in out.rglob("*.csv")}:
+        files = sorted(folder.glob("*.csv"))
+        assert len(files) > 1
+        assert [int(line.split(",")[0]) for f in files for line in f.read_text().splitlines()[1:]] == list(range(1, 5001))
+
+
 def test_ingest_mail_files(spark, odd, tmp_path):
     from mailsift.plans import ingest
 
