@@ -9,6 +9,7 @@ stream with ``applyInPandasWithState``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Most rows that a task holds before it passes them on.
+MAX_ROWS_OUT = 50_000
+
 
 def flat_map(
     df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: T.StructType | str, keep: Sequence[str] = ()
@@ -31,11 +35,9 @@ def flat_map(
 
     def expand(batches):
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                head = tuple(rec[k] for k in keep)
-                out.extend(head + tuple(t) for t in fn(rec))
-            yield pd.DataFrame.from_records(out, columns=names) if out else pd.DataFrame({n: [] for n in names})
+            rows = (tuple(rec[k] for k in keep) + tuple(t) for rec in pdf.to_dict("records") for t in fn(rec))
+            while out := list(islice(rows, MAX_ROWS_OUT)):
+                yield pd.DataFrame.from_records(out, columns=names)
 
     return df.mapInPandas(expand, out_schema)
 
