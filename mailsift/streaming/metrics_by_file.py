@@ -10,7 +10,7 @@ from mailsift.operators import metrics
 from mailsift.operators.ordering import running_rank, with_range_buckets
 from mailsift.plans.runs import distinct_votes
 from mailsift.session import scratch_path
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, trigger_share
 from mailsift.streaming.mail_streams import _counts_from_cells
 from mailsift.streaming.state import TriggerState, run_until_drained
 
@@ -21,15 +21,25 @@ CURVE_SCHEMA = (
 )
 
 
-def deliver_log(spark: SparkSession, root: str, folder: str) -> None:
-    """Write the prediction log as one file per ``file_no``, one after another, so that a file stream reads them in that order."""
+def deliver_log(spark: SparkSession, root: str, folder: str, files_per_trigger: int | None = 1) -> int:
+    """Write the prediction log as one file per ``file_no``, so that a file stream reads them in that order.
+
+    The files of a trigger are written side by side, and triggers one after another. Returns how many files a trigger has:
+    ``files_per_trigger``, or without it one, or more where there are many files.
+    """
     listed = read_table(spark, root, "vote_log_files").select("file_no", "experiment_id", "seq").distinct()
     rows = listed.join(distinct_votes(spark, root), ["experiment_id", "seq"]).selectExpr([c.strip().split(" ")[0] for c in LOG_SCHEMA.split(",")])
     parts = f"{folder}-parts"
-    rows.repartition("file_no").write.partitionBy("file_no").parquet(parts)
+    rows.repartitionByRange("file_no").write.parquet(parts)
     written = spark.read.schema(LOG_SCHEMA).parquet(parts)
-    for number in [r["file_no"] for r in written.select("file_no").distinct().orderBy("file_no").collect()]:
-        written.where(F.col("file_no") == number).coalesce(1).write.parquet(f"{folder}/{number:020d}")
+    numbers = [r["file_no"] for r in written.select("file_no").distinct().orderBy("file_no").collect()]
+    size = files_per_trigger or trigger_share(len(numbers), 1)
+    for at in range(0, len(numbers), size):
+        due = numbers[at : at + size]
+        place = F.array_position(F.array(*[F.lit(n).cast("long") for n in due]), F.col("file_no")) - 1
+        of_trigger = written.where(F.col("file_no").between(due[0], due[-1]))
+        of_trigger.repartitionById(len(due), place.cast("int")).write.parquet(f"{folder}/{due[0]:020d}")
+    return size
 
 
 def curve_by_file(spark: SparkSession, exps: DataFrame, folder: str, work: str, files_per_trigger: int = 1) -> DataFrame:
@@ -76,8 +86,8 @@ def curve_by_file(spark: SparkSession, exps: DataFrame, folder: str, work: str,
     return state.read_all(spark, "curve", CURVE_SCHEMA).drop("batch")
 
 
-def stream_metrics_by_file(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_metrics_by_file(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Each run's learning curve, kept up to date while its prediction log arrives file by file."""
     work = scratch_path(spark, "metrics-by-file")
-    deliver_log(spark, root, f"{work}/log")
-    return curve_by_file(spark, read_table(spark, root, "experiments"), f"{work}/log", f"{work}/state", files_per_trigger)
+    size = deliver_log(spark, root, f"{work}/log", files_per_trigger)
+    return curve_by_file(spark, read_table(spark, root, "experiments"), f"{work}/log", f"{work}/state", size)

@@ -1,11 +1,13 @@
 """Curves of a log that arrives in files, against plain counting, also with a restart between files."""
 
+from pyspark.sql import functions as F
+
 from tests import reference_models as M
 from tests import reference_python as P
 from tests.compare import assert_same_rows
 
 from mailsift.session import scratch_path
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, trigger_share
 from mailsift.streaming.metrics_by_file import curve_by_file, deliver_log
 
 
@@ -36,3 +38,16 @@ def test_curve_for_any_number_of_files_and_after_a_restart(spark, odd):
         for number in numbers:
             files.where(f"file_no = {number}").coalesce(1).write.parquet(f"{work}/later/{number}")
         assert_same_rows(curve_by_file(spark, exps, f"{work}/later", f"{work}/restarted", 1), expected(odd, upto))
+
+
+def test_files_of_a_trigger_are_written_together(spark, odd):
+    folder = scratch_path(spark, "by-trigger")
+    assert deliver_log(spark, odd, folder, 4) == 4
+    brought = [set(r["n"]) for r in spark.read.parquet(f"{folder}/*").groupBy(F.input_file_name()).agg(F.collect_set("file_no").alias("n")).collect()]
+    assert sorted(map(sorted, brought)) == [[1], [2], [3], [4], [5], [6]]
+    folders = [spark.read.parquet(f"{folder}/{first:020d}").select("file_no").distinct().count() for first in (1, 5)]
+    assert folders == [4, 2]
+
+
+def test_many_files_take_few_triggers():
+    assert [trigger_share(n, least) for n, least in ((6, 1), (60, 1), (3600, 1), (6, 8))] == [1, 3, 180, 8]
