@@ -65,8 +65,8 @@ def fit_text_model(docs: DataFrame, grades: DataFrame, classes: int, features: F
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
     found = texts.select("doc_id", "grade", counted("text").alias("row")).select("doc_id", F.struct("row.buckets", "row.amounts", "grade").alias("row"))
-    rows = found.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*").collect()
-    rows = sorted(rows, key=lambda r: r.doc_id * 0x9E3779B97F4A7C15 % 2**64)
+    rows = found.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*")
+    rows = sorted(rows.toLocalIterator(), key=lambda r: r.doc_id * 0x9E3779B97F4A7C15 % 2**64)
     size = 1 << features.bits
     if not rows:
         return TextModel(features, OrdinalModel(np.zeros(size), np.zeros(classes - 1)), 0.0, -np.log(np.arange(classes - 1, 0, -1) / np.arange(1, classes)))
@@ -84,13 +84,15 @@ def fit_text_model(docs: DataFrame, grades: DataFrame, classes: int, features: F
         return SparseRows(np.concatenate([c for c, _ in packed[part]]), np.concatenate([v for _, v in packed[part]]), np.cumsum([len(c) for c, _ in packed[part]]))
 
     cut = max(1, len(targets) * 3 // 4)
-    fitted = fit_ordinal(stacked(slice(cut)), targets[:cut], classes, len(names), decay)
+    first, last = stacked(slice(cut)), stacked(slice(cut, None)) if cut < len(targets) else None
+    packed.clear()
+    fitted = fit_ordinal(first, targets[:cut], classes, len(names), decay)
     weights = np.zeros(size)
     weights[names] = fitted.weights
     linear, slope, thresholds = OrdinalModel(weights, fitted.thresholds), 1.0, fitted.thresholds
     held = targets[cut:]
     if len(np.unique(held)) == classes:
-        scores = stacked(slice(cut, None)).dot(fitted.weights)
+        scores = last.dot(fitted.weights)
         scale = scores.std() or 1.0
         single = SparseRows(np.zeros(len(held), np.int64), scores / scale, np.arange(1, len(held) + 1))
         calibrated = fit_ordinal(single, held, classes, 1, 0.0, steps=500)
