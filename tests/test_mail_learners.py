@@ -92,3 +92,10 @@ def test_selective_training(spark, odd, model):
 def test_reset_on_epoch(spark, odd, model):
     rows, labels, _, _ = model
     assert_same_rows(mail.reset_on_epoch(spark, odd), M.reset_on_epoch(odd, rows, len(labels)))
+
+
+def test_epochs_are_ranked_without_their_texts(spark, odd, monkeypatch):
+    ranked, running_rank = [], mail.running_rank
+    monkeypatch.setattr(mail, "running_rank", lambda df, *rest: ranked.append(df.columns) or running_rank(df, *rest))
+    mail.reset_on_epoch(spark, odd)
+    assert ranked and not {"tokens", "content"} & {c for columns in ranked for c in columns}
