@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -24,13 +25,18 @@ GROUP_PIECES = 100_000
 CACHED_WORDS = 1_000_000
 #: Token ids that a task holds before it hands them on.
 FRAME_BYTES = 4 << 20
+#: Letters that have one form and one lower case.
+PLAIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level vocabularies write bytes that aren't printable in Latin-1 as the letters from U+0100 on.
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordTokenizer:
     """Token ids of UTF-8 texts as little-endian 32-bit integers, remembered word by word.
 
-    Right for tokenizers that drop white space and case, and split between letters and punctuation. The ids of a
+    Right for byte-level tokenizers that drop white space and case, and split between letters and punctuation. The ids of a
     text are then those of its words, and those of a word are its letters' and its last punctuation's; most have been seen before.
+    Plain letters are one piece to such a tokenizer, so they go straight to its model.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
@@ -53,6 +59,12 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         split = {word: _word_parts(word.decode("utf-8", "replace")) for word in words}
         new = list({part for parts in split.values() for part in parts}.difference(self.parts))
+        plain, new = [p for p in new if PLAIN_LETTERS.fullmatch(p)], [p for p in new if not PLAIN_LETTERS.fullmatch(p)]
+        for part in plain:
+            piece = part.lower()
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            self.parts[part] = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
         for start in range(0, len(new), 10_000):
             found = self.tokenizer.encode_batch_fast(new[start : start + 10_000], add_special_tokens=False)
             self.parts.update(zip(new[start : start + 10_000], (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
