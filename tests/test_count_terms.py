@@ -1,5 +1,6 @@
 """Terms of mail counted where it is read, against plain counts, and what is shuffled for it."""
 
+from mailsift.operators import bayes
 from mailsift.operators.features import Vocabulary, count_terms
 from mailsift.plans import mail
 
@@ -17,3 +18,10 @@ def test_neither_texts_nor_single_terms_are_shuffled(spark, tiny):
     plan = mail.mail_features(spark, tiny).tc._jdf.queryExecution().optimizedPlan().toString()
     cached = plan[plan.index("InMemoryRelation") :]
     assert "Generate" not in cached and "first(content" not in cached
+
+
+def test_mail_is_dealt_out_once_for_all_vocabulary_sizes(spark, tiny, monkeypatch):
+    calls, deal = [], bayes.by_instance
+    monkeypatch.setattr(bayes, "by_instance", lambda tc: calls.append(1) or deal(tc))
+    mail.tune_words_to_keep(spark, tiny, (5, 50, 500))
+    assert len(calls) == 1
