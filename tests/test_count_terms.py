@@ -25,3 +25,8 @@ def test_mail_is_dealt_out_once_for_all_vocabulary_sizes(spark, tiny, monkeypatc
     monkeypatch.setattr(bayes, "by_instance", lambda tc: calls.append(1) or deal(tc))
     mail.tune_words_to_keep(spark, tiny, (5, 50, 500))
     assert len(calls) == 1
+
+
+def test_quarters_are_not_joined_to_the_scored_mail(spark, tiny):
+    plan = mail.classify_mailboxes_bayes_by_quarter(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("InMemoryRelation")]
