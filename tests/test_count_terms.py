@@ -24,6 +24,11 @@ def test_neither_texts_nor_single_terms_are_shuffled(spark, tiny):
     assert "Generate" not in cached and "first(content" not in cached
 
 
+def test_mail_is_not_made_into_words_before_they_are_counted(spark, tiny):
+    plan = mail.mail_features(spark, tiny).tc._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "regexp_extract_all" not in plan
+
+
 def test_mail_is_dealt_out_once_for_all_vocabulary_sizes(spark, tiny, monkeypatch):
     calls, deal = [], bayes.by_instance
     monkeypatch.setattr(bayes, "by_instance", lambda tc: calls.append(1) or deal(tc))
