Fit the steps of each trigger to its rows (stream_metrics_by_file)

Symptom: Following a log of a few MB keeps all cores busy, mostly with tasks that have next to no rows.
Evidence: Spark turns adaptive plans off for a stream's own rows, so each step of a trigger took all shuffle partitions. The window that ranks rows also ran twice, once only to count them. Event log over 15,000 rows in 6 triggers (local mode, 12 partitions, third run of a session): 836 tasks, 11.8 s of task CPU, 59.5 s of CPU for the whole process.
Fix: A trigger's rows are stored as a table, and its curve and counts are worked out from there with adaptive plans. Rows that fit one bucket aren't counted again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2213 -> 1345 s, shuffle 0.32 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3841 -> 2556 s, shuffle 2.81 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.95 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2223 -> 1232 s, shuffle 0.29 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.votes import argmax
 from mailsift.operators import metrics
-from mailsift.operators.ordering import running_rank, with_range_buckets
+from mailsift.operators.ordering import SINGLE_BUCKET, running_rank, with_range_buckets
 from mailsift.plans.runs import distinct_votes
 from mailsift.session import scratch_path
 from mailsift.sources.tables import read_table, trigger_share
@@ -15,6 +15,7 @@ from mailsift.streaming.mail_streams import _counts_from_cells
 from mailsift.streaming.state import TriggerState, run_until_drained
 
 LOG_SCHEMA = "file_no bigint, experiment_id bigint, seq bigint, label string, label_id int, votes array<double>"
+ROWS_SCHEMA = "experiment_id bigint, seq bigint, file_no bigint, last bigint, label string, label_id int, pred_id int"
 CELLS_SCHEMA = "experiment_id bigint, pred_id int, label_id int, n bigint"
 CURVE_SCHEMA = (
     "experiment_id bigint, n bigint, file_no bigint, seq bigint, accuracy double, kappa double, precision double, recall double, f_score double, label string"
@@ -48,6 +49,9 @@ def curve_by_file(spark: SparkSession, exps: DataFrame, folder: str, work: str,
     A row counts in the first file that brings it. The stream's state remembers that file for every row, so a row is new
     in a trigger only if its first file is later than all files of the triggers before. Each trigger goes on from the
     committed counts in ``work``; one that is run again writes the same rows in the same place.
+
+    A trigger's rows are stored before they are used: Spark gives every step over a stream's own rows all shuffle partitions,
+    but fits those over a table to its size.
     """
     state = TriggerState(work)
     kmax = max(1, int(exps.agg(F.max(F.size("labels"))).first()[0] or 1))
@@ -59,10 +63,12 @@ def curve_by_file(spark: SparkSession, exps: DataFrame, folder: str, work: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         before = state.last_before(batch_id)
         seen = before[1]["file_no"] if before else None
-        batch = batch.withColumn("pred_id", argmax("votes")).drop("votes").persist()
-        last = batch.agg(F.max("last")).first()[0]
-        new = batch if seen is None else batch.where(F.col("file_no") > seen)
-        new, many = with_range_buckets(new.join(sizes, "experiment_id", "left"), ["file_no", "seq"], "part")
+        state.write(batch.withColumn("pred_id", argmax("votes")).drop("votes"), "rows", batch_id)
+        rows = state.read(spark, "rows", batch_id, ROWS_SCHEMA)
+        last = rows.agg(F.max("last")).first()[0]
+        new = rows if seen is None else rows.where(F.col("file_no") > seen)
+        new, many = with_range_buckets(new, ["file_no", "seq"], "part")
+        new = new.join(sizes, "experiment_id", "left")
         ranked = running_rank(new, ["experiment_id"], ["file_no", "seq"], F.col("part") if many else None, "place")
         cells = new.groupBy("experiment_id", "pred_id", "label_id").agg(F.count("*").alias("n"))
         start = None
@@ -70,11 +76,11 @@ def curve_by_file(spark: SparkSession, exps: DataFrame, folder: str, work: str,
             known = state.read(spark, "cells", before[0], CELLS_SCHEMA)
             start = _counts_from_cells(known, kmax)
             cells = cells.unionByName(known).groupBy("experiment_id", "pred_id", "label_id").agg(F.sum("n").alias("n"))
-        curve = metrics.learning_curve(ranked, ["experiment_id"], kmax, order_col="place", extra=("label", "file_no", "seq"), start=start)
+        width = None if many else SINGLE_BUCKET
+        curve = metrics.learning_curve(ranked, ["experiment_id"], kmax, order_col="place", extra=("label", "file_no", "seq"), width=width, start=start)
         state.write(curve.select("experiment_id", "n", "file_no", "seq", *metrics.METRIC_COLUMNS, "label"), "curve", batch_id)
         state.write(cells, "cells", batch_id)
         state.commit(batch_id, {"file_no": last if seen is None else max(seen, last or seen)})
-        batch.unpersist()
 
     run_until_drained(
         lambda: arrived.writeStream.outputMode("update")

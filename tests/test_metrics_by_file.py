@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from mailsift.session import scratch_path
 from mailsift.sources.tables import read_table, trigger_share
 from mailsift.streaming.metrics_by_file import curve_by_file, deliver_log
+from mailsift.streaming.state import TriggerState
 
 
 def expected(root, upto=None):
@@ -51,3 +52,22 @@ def test_files_of_a_trigger_are_written_together(spark, odd):
 
 def test_many_files_take_few_triggers():
     assert [trigger_share(n, least) for n, least in ((6, 1), (60, 1), (3600, 1), (6, 8))] == [1, 3, 180, 8]
+
+
+def test_steps_of_a_trigger_are_fitted_to_its_size(spark, odd, monkeypatch):
+    plans, write = [], TriggerState.write
+
+    def noted(state, rows, name, batch):
+        plans.append((name, rows._jdf.queryExecution().executedPlan().toString()))
+        write(state, rows, name, batch)
+
+    monkeypatch.setattr(TriggerState, "write", noted)
+    work = scratch_path(spark, "fitted")
+    size = deliver_log(spark, odd, f"{work}/log", 3)
+    curve = curve_by_file(spark, read_table(spark, odd, "experiments").where("experiment_id <> 1"), f"{work}/log", f"{work}/state", size)
+    used = [plan for name, plan in plans if name in ("curve", "cells")]
+    assert len(used) == 4 and all(plan.startswith("AdaptiveSparkPlan") for plan in used)
+
+    # A run that isn't among the experiments has no number of classes, but keeps its rows.
+    unlisted = curve.where("experiment_id = 1").select("n", "file_no", "seq", "accuracy", "precision", "label")
+    assert_same_rows(unlisted, [(n, file_no, seq, accuracy, None, label) for run, n, file_no, seq, accuracy, *_, label in expected(odd) if run == 1])
